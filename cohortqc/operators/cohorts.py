@@ -162,3 +162,55 @@ def shared_basename_files(t: InputTables) -> DataFrame:
              F.sort_array(F.collect_set("Cohort")).alias("cohorts"))
         .filter(F.col("n_cohorts") >= 2)
     )
+
+
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the queries above return; the test suite compares the Spark plans with it.
+
+def _last_field(name: str) -> str:
+    return f"f[len(header) + 1 - list_position(list_reverse(header), '{name}')] AS \"{name}\""
+
+
+COHORT_CTES = f"""
+cohorts AS (
+  SELECT dir_name AS Cohort, dir_path || '/metadata.tsv' AS metadata_path
+  FROM cohort_dirs WHERE starts_with(dir_name, 'Cohort_') AND has_metadata
+),
+meta_lines AS (
+  SELECT DISTINCT c.Cohort, m.line_no, m.line
+  FROM metadata_lines m JOIN cohorts c ON m.meta_path = c.metadata_path
+),
+meta_header AS (
+  SELECT Cohort, string_split(line, chr(9)) AS header FROM meta_lines WHERE line_no = 0
+),
+meta_split AS (
+  SELECT r.Cohort, r.line_no, string_split(r.line, chr(9)) AS f, h.header
+  FROM meta_lines r JOIN meta_header h USING (Cohort)
+  WHERE r.line_no <> 0 AND r.line <> ''
+),
+meta AS (
+  SELECT Cohort, line_no, {", ".join(_last_field(c) for c in METADATA_COLUMNS)},
+         len(f) AS n_fields, len(header) AS n_header
+  FROM meta_split
+),
+files AS (
+  SELECT cohort_dir AS Cohort, file_path AS GZ_File, file_name, size_bytes, arrived_at
+  FROM variant_files
+  WHERE ends_with(file_name, '.gz') AND cohort_dir IN (SELECT Cohort FROM cohorts)
+)"""
+
+DISCOVER_COHORTS_SQL = f"WITH {COHORT_CTES} SELECT Cohort, metadata_path FROM cohorts"
+
+SCAN_METADATA_SQL = f"WITH {COHORT_CTES} SELECT Cohort, line_no, SampleID, Age, Ancestry, IQ FROM meta"
+
+LIST_VARIANT_FILES_SQL = f"WITH {COHORT_CTES} SELECT Cohort, GZ_File, file_name, size_bytes FROM files"
+
+PATH_PARTS_SQL = f"""WITH {COHORT_CTES}
+SELECT GZ_File, string_split(GZ_File, '/')[-2] AS Cohort, string_split(GZ_File, '/')[-1] AS file_name,
+       left(file_name, length(file_name) - 3) AS stem,
+       left(file_name, length(file_name) - 3) || '.het_dp20_gq30.gz' AS Filtered_GZ_File
+FROM files"""
+
+SHARED_BASENAME_FILES_SQL = f"""WITH {COHORT_CTES}
+SELECT file_name, count(DISTINCT Cohort) AS n_cohorts, list_sort(list_distinct(list(Cohort))) AS cohorts
+FROM files GROUP BY file_name HAVING count(DISTINCT Cohort) >= 2"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.config import MISSING, MULTIPLE_MATCH, NORMAL
-from cohortqc.operators.cohorts import bound_metadata, cohort_files
+from cohortqc.operators.cohorts import COHORT_CTES, bound_metadata, cohort_files
 from cohortqc.sources.tables import InputTables
 
 
@@ -149,3 +149,66 @@ def prefix_capture_report(t: InputTables) -> DataFrame:
         .filter(F.length("other_SampleID") > F.length("SampleID"))
         .select("Cohort", "SampleID", "GZ_File", "other_SampleID")
     )
+
+
+# Reference SQL (DuckDB): prefix matching stated directly as a theta join.
+
+MATCH_CTES = COHORT_CTES + """,
+hits AS (
+  SELECT m.Cohort, m.line_no, f.GZ_File, f.file_name, f.size_bytes, f.arrived_at
+  FROM meta m JOIN files f ON f.Cohort = m.Cohort
+   AND starts_with(f.file_name, coalesce(m.SampleID, ''))
+   AND length(f.file_name) >= length(coalesce(m.SampleID, '')) + 3
+),
+match_counts AS (
+  SELECT m.Cohort, m.line_no, any_value(m.SampleID) AS raw_id, any_value(m.Age) AS Age,
+         any_value(m.Ancestry) AS Ancestry, any_value(m.IQ) AS IQ,
+         count(h.GZ_File) AS n_hits, min(h.GZ_File) AS first_hit
+  FROM meta m LEFT JOIN hits h ON h.Cohort = m.Cohort AND h.line_no = m.line_no
+  GROUP BY m.Cohort, m.line_no
+),
+matches AS (
+  SELECT Cohort, line_no, coalesce(raw_id, '') AS SampleID, raw_id, Age, Ancestry, IQ, n_hits, first_hit,
+         CASE WHEN n_hits = 1 THEN 'NORMAL' WHEN n_hits = 0 THEN 'MISSING' ELSE 'MULTIPLE_MATCH' END AS Note,
+         CASE WHEN n_hits = 1 THEN first_hit END AS GZ_File
+  FROM match_counts
+)"""
+
+SAMPLE_FILE_MATCHES_SQL = f"""WITH {MATCH_CTES}
+SELECT Cohort, line_no, SampleID, n_hits, Note, GZ_File, first_hit FROM matches"""
+
+PROCESSABLE_FILE_INDEX_SQL = f"""WITH {MATCH_CTES}
+SELECT GZ_File FROM matches WHERE Note = 'NORMAL' AND GZ_File <> ''"""
+
+MANIFEST_STATUS_SUMMARY_SQL = f"""WITH {MATCH_CTES},
+per AS (
+  SELECT Cohort, count(*) AS n_rows, count(*) FILTER (WHERE Note = 'NORMAL') AS n_normal,
+         count(*) FILTER (WHERE Note = 'MISSING') AS n_missing,
+         count(*) FILTER (WHERE Note = 'MULTIPLE_MATCH') AS n_multiple
+  FROM matches GROUP BY Cohort
+)
+SELECT p.*, (SELECT count(*) FROM files f WHERE f.Cohort = p.Cohort) AS n_files FROM per p"""
+
+AMBIGUOUS_MATCH_CANDIDATES_SQL = f"""WITH {MATCH_CTES}
+SELECT m.Cohort, m.line_no, m.SampleID, h.GZ_File, h.size_bytes, h.arrived_at,
+       substr(h.file_name, length(m.SampleID) + 1, 1) = '.' AS exact_name
+FROM matches m JOIN hits h ON h.Cohort = m.Cohort AND h.line_no = m.line_no
+WHERE m.Note = 'MULTIPLE_MATCH'"""
+
+ORPHAN_VARIANT_FILES_SQL = f"""WITH {MATCH_CTES}
+SELECT Cohort, GZ_File, file_name, size_bytes FROM files
+WHERE GZ_File NOT IN (SELECT GZ_File FROM hits)"""
+
+CASE_MISMATCH_CANDIDATES_SQL = f"""WITH {MATCH_CTES}
+SELECT m.Cohort, m.line_no, m.SampleID, f.GZ_File
+FROM matches m JOIN files f ON f.Cohort = m.Cohort
+ AND starts_with(lower(f.file_name), lower(m.SampleID))
+ AND length(f.file_name) >= length(lower(m.SampleID)) + 3
+WHERE m.Note = 'MISSING' AND m.SampleID <> ''"""
+
+PREFIX_CAPTURE_REPORT_SQL = f"""WITH {MATCH_CTES}
+SELECT DISTINCT a.Cohort, a.SampleID, a.GZ_File, b.SampleID AS other_SampleID
+FROM matches a JOIN matches b ON a.Cohort = b.Cohort
+JOIN hits h ON h.Cohort = b.Cohort AND h.line_no = b.line_no AND h.GZ_File = a.GZ_File
+WHERE a.Note = 'NORMAL' AND length(b.SampleID) > length(a.SampleID)
+  AND starts_with(b.SampleID, a.SampleID)"""

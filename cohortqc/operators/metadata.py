@@ -9,6 +9,7 @@ from cohortqc.config import METADATA_COLUMNS
 from cohortqc.functions.text import decimal_or_null, null_if_missing
 from cohortqc.operators.cohorts import bound_metadata
 from cohortqc.operators.matching import match_facts
+from cohortqc.plans.dataset import STAGE_CTES, _decimal, _nullify
 from cohortqc.sources.tables import InputTables
 
 
@@ -97,3 +98,34 @@ def duplicate_sample_ids(t: InputTables) -> DataFrame:
              F.sort_array(F.collect_set("Cohort")).alias("cohorts"))
         .filter(F.col("n_rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB).
+
+NORMALIZED_METADATA_SQL = f"""WITH {STAGE_CTES}
+SELECT Cohort, line_no, Note, {_nullify("raw_id")} AS SampleID,
+       {", ".join(f"{_nullify(c)} AS {c}" for c in ("Age", "Ancestry", "IQ"))}
+FROM matches"""
+
+TYPED_METADATA_SQL = f"""WITH {STAGE_CTES}
+SELECT Cohort, line_no, {_nullify("raw_id")} AS SampleID, {_decimal(_nullify("Age"))} AS Age,
+       {_decimal(_nullify("IQ"))} AS IQ, {_nullify("Age")} AS Age_raw, {_nullify("IQ")} AS IQ_raw,
+       {_nullify("Ancestry")} AS Ancestry
+FROM matches"""
+
+DUPLICATE_SAMPLE_IDS_SQL = f"""WITH {STAGE_CTES}
+SELECT SampleID, count(*) AS n_rows, count(DISTINCT Cohort) AS n_cohorts,
+       list_sort(list_distinct(list(Cohort))) AS cohorts
+FROM meta WHERE SampleID IS NOT NULL AND SampleID <> ''
+GROUP BY SampleID HAVING count(*) >= 2"""
+
+METADATA_QUARANTINE_SQL = f"""WITH {STAGE_CTES},
+tagged AS (
+  SELECT m.Cohort, m.line_no, m.SampleID,
+         CASE WHEN m.SampleID IS NULL OR m.SampleID = '' THEN 'empty_id'
+              WHEN m.n_fields < m.n_header THEN 'short_row'
+              WHEN (SELECT count(*) FROM meta o WHERE o.Cohort = m.Cohort AND o.SampleID = m.SampleID) >= 2
+                THEN 'repeated_id' END AS reason
+  FROM meta m
+)
+SELECT * FROM tagged WHERE reason IS NOT NULL"""

@@ -128,3 +128,53 @@ def run_log_sessions(run_log: DataFrame) -> DataFrame:
         F.count_if(F.col("line").startswith("[ERROR]")).alias("n_error"),
         F.max(F.col("line").startswith(MERGE_FINISHED_PREFIX)).alias("finished"),
     ).select(F.col("run").cast("int"), "first_line", "last_line", "n_ok", "n_incomplete", "n_error", "finished")
+
+
+# Reference SQL (DuckDB) for the log queries.
+_KV = r"(\w+)=(\S+)"
+PARSED_LOG_CTES = f"""
+ok AS (
+  SELECT line_no, regexp_extract_all(line, '{_KV}', 1) AS keys, regexp_extract_all(line, '{_KV}', 2) AS vals
+  FROM run_log WHERE starts_with(line, '[OK]')
+),
+kv AS (
+  SELECT line_no, {", ".join(f"vals[len(keys) + 1 - list_position(list_reverse(keys), '{k}')] AS {k}_v" for k in ("in", "out") + FUNNEL_COUNTS)}
+  FROM ok WHERE list_contains(keys, 'in')
+),
+parsed AS (
+  SELECT line_no, in_v AS GZ_File, out_v AS Filtered_GZ_File,
+         {", ".join(f"CASE WHEN regexp_full_match({k}_v, '[+-]?[0-9]+') THEN TRY_CAST({k}_v AS BIGINT) END AS {k}" for k in FUNNEL_COUNTS)}
+  FROM kv
+)"""
+
+PARSED_RUN_LOG_SQL = f"WITH {PARSED_LOG_CTES} SELECT * FROM parsed"
+
+LATEST_LOG_PER_FILE_SQL = f"""WITH {PARSED_LOG_CTES}
+SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY GZ_File ORDER BY line_no DESC) = 1"""
+
+LOG_ERROR_LINES_SQL = r"""
+SELECT line_no,
+       trim(split_part(regexp_replace(line, '^\[ERROR\] ?', ''), ':', 1)) AS error,
+       CASE WHEN contains(line, ': ')
+             AND starts_with(regexp_replace(regexp_extract(line, '^.*: (.*)$', 1), '^''(.*)''$', '\1'), '/')
+            THEN regexp_replace(regexp_extract(line, '^.*: (.*)$', 1), '^''(.*)''$', '\1') END AS path,
+       line AS message
+FROM run_log WHERE starts_with(line, '[ERROR]')"""
+
+RERUN_HISTORY_SQL = f"""WITH {PARSED_LOG_CTES}
+SELECT GZ_File, count(*) AS n_runs, min(line_no) AS first_line, max(line_no) AS last_line,
+       count(DISTINCT ({", ".join(FUNNEL_COUNTS)})) > 1 AS counts_changed
+FROM parsed GROUP BY GZ_File HAVING count(*) >= 2"""
+
+RUN_LOG_SESSIONS_SQL = f"""WITH {PARSED_LOG_CTES},
+tagged AS (
+  SELECT r.line_no, r.line, p.line_no IS NOT NULL AS is_ok, p.line_no IS NOT NULL AND p.Het_Count IS NULL AS incomplete,
+         sum(CASE WHEN r.line = '[INFO] Running check_inputs' THEN 1 ELSE 0 END)
+           OVER (ORDER BY r.line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM run_log r LEFT JOIN parsed p ON p.line_no = r.line_no
+)
+SELECT CAST(run AS INTEGER) AS run, min(line_no) AS first_line, max(line_no) AS last_line,
+       count(*) FILTER (WHERE is_ok) AS n_ok, count(*) FILTER (WHERE incomplete) AS n_incomplete,
+       count(*) FILTER (WHERE starts_with(line, '[ERROR]')) AS n_error,
+       bool_or(starts_with(line, '[OK] Merge finished')) AS finished
+FROM tagged GROUP BY run"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.functions.text import digits_as_bigint
 from cohortqc.operators.variants import passing_records, restrict_to_files
+from cohortqc.plans.dataset import STAGE_CTES
 
 
 def passing_calls(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -80,3 +81,32 @@ def sample_het_sites(calls: DataFrame, samples: DataFrame) -> DataFrame:
     return samples.join(c, "GZ_File").select(
         "Cohort", "SampleID", "GZ_File", "line_no", "CHROM", "POS", "REF", "ALT", "GT", "DP", "GQ"
     )
+
+
+# Reference SQL (DuckDB): passing calls of NORMAL files.
+_CALLS = STAGE_CTES + """,
+calls AS (
+  SELECT n.Cohort, s.file_path, s.line_no, s.f[1] AS CHROM, s.f[2] AS POS_text, s.f[4] AS REF, s.f[5] AS ALT,
+         s.GT, s.DP, s.GQ
+  FROM vstages s JOIN normal_files n ON n.GZ_File = s.file_path WHERE s.stage = 3
+)"""
+
+CHROM_HET_COUNTS_SQL = f"""WITH {_CALLS}
+SELECT Cohort, file_path AS GZ_File, CHROM, count(*) AS Het_Count FROM calls GROUP BY ALL"""
+
+HET_SITES_PER_MEGABASE_SQL = f"""WITH {_CALLS},
+p AS (SELECT *, CASE WHEN regexp_full_match(POS_text, '[0-9]+') THEN TRY_CAST(POS_text AS BIGINT) END AS POS FROM calls)
+SELECT Cohort, CHROM, CAST(floor(POS / 1000000) * 1000000 AS BIGINT) AS window_start,
+       count(*) AS n_records, count(DISTINCT file_path) AS n_files
+FROM p WHERE POS IS NOT NULL GROUP BY ALL"""
+
+RECURRENT_HET_SITES_SQL = f"""WITH {_CALLS}
+SELECT Cohort, CHROM, POS_text AS POS, REF, ALT, count(DISTINCT file_path) AS n_files
+FROM calls GROUP BY ALL HAVING count(DISTINCT file_path) >= 2"""
+
+SAMPLE_HET_SITES_SQL = f"""WITH {_CALLS},
+samples AS (SELECT DISTINCT Cohort, SampleID, GZ_File FROM matches WHERE Note = 'NORMAL' AND SampleID <> '')
+SELECT s.Cohort, s.SampleID, s.GZ_File, c.line_no, c.CHROM,
+       CASE WHEN regexp_full_match(c.POS_text, '[0-9]+') THEN TRY_CAST(c.POS_text AS BIGINT) END AS POS,
+       c.REF, c.ALT, c.GT, c.DP, c.GQ
+FROM samples s JOIN calls c ON c.file_path = s.GZ_File"""

@@ -223,3 +223,88 @@ def filtered_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return kept.join(named, kept.file_path == named.GZ_File).select(
         "Cohort", "Filtered_GZ_File", "GZ_File", "line_no", "line"
     )
+
+
+# Reference SQL (DuckDB): line classification, FORMAT lookup and filter stage.
+
+def _format_value(key: str) -> str:
+    return f"vals[n + 1 - list_position(list_reverse(keys[1:n]), '{key}')] AS {key}"
+
+
+LINE_CTES = f"""
+vlines AS (SELECT DISTINCT file_path, line_no, line FROM variant_lines),
+vtexts AS (
+  SELECT file_path, line_no, line,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM vlines
+),
+vsplit AS (SELECT *, string_split(text, chr(9)) AS f FROM vtexts),
+vkinds AS (
+  SELECT *, len(f) AS n_fields,
+         CASE WHEN starts_with(text, '#') THEN 'header' WHEN len(f) < 10 THEN 'malformed' ELSE 'record' END AS kind
+  FROM vsplit
+),
+vkeys AS (
+  SELECT file_path, line_no, f, string_split(f[9], ':') AS keys, string_split(f[10], ':') AS vals
+  FROM vkinds WHERE kind = 'record'
+),
+vcalls AS (
+  SELECT file_path, line_no, f, {_format_value("GT")}, {_format_value("DP")}, {_format_value("GQ")}
+  FROM (SELECT *, least(len(keys), len(vals)) AS n FROM vkeys)
+),
+vstages AS (
+  SELECT *,
+    (GT IS NULL OR GT IN ('.', './.', '.|.')) AS gt_missing,
+    CASE WHEN NOT coalesce(GT IN ('0|1', '1|0'), false) THEN 0
+         WHEN NOT coalesce(regexp_full_match(DP, '[0-9]+') AND TRY_CAST(DP AS DOUBLE) > 20, false) THEN 1
+         WHEN NOT coalesce(regexp_full_match(GQ, '[0-9]+') AND TRY_CAST(GQ AS DOUBLE) >= 30, false) THEN 2
+         ELSE 3 END AS stage
+  FROM vcalls
+),
+vfunnel AS (
+  SELECT k.file_path, count(*) AS n_lines,
+         count(*) FILTER (WHERE kind = 'header') AS n_header,
+         count(*) FILTER (WHERE kind = 'record') AS N_Records,
+         count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
+         count(*) FILTER (WHERE s.gt_missing) AS GT_Missing,
+         count(*) FILTER (WHERE s.stage >= 1) AS After_GT_Het,
+         count(*) FILTER (WHERE s.stage >= 2) AS After_DP,
+         count(*) FILTER (WHERE s.stage >= 3) AS After_GQ
+  FROM vkinds k LEFT JOIN vstages s ON s.file_path = k.file_path AND s.line_no = k.line_no
+  GROUP BY k.file_path
+)"""
+
+_STAGE_NAMES = "['record', 'het', 'dp', 'gq'][stage + 1]"
+
+RECORD_FILTER_STAGE_SQL = f"""WITH {LINE_CTES}
+SELECT file_path, line_no, gt_missing, {_STAGE_NAMES} AS stage FROM vstages"""
+
+GENOTYPE_CALLS_SQL = f"""WITH {LINE_CTES}
+SELECT file_path, line_no, f[1] AS CHROM,
+       CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS POS,
+       f[4] AS REF, f[5] AS ALT, GT, DP, GQ,
+       CASE WHEN regexp_full_match(DP, '[0-9]+') THEN TRY_CAST(DP AS BIGINT) END AS DP_value,
+       CASE WHEN regexp_full_match(GQ, '[0-9]+') THEN TRY_CAST(GQ AS BIGINT) END AS GQ_value
+FROM vstages"""
+
+PARSED_VCF_RECORDS_SQL = f"""WITH {LINE_CTES}
+SELECT file_path, line_no, kind, CAST(n_fields AS INTEGER) AS n_fields,
+       {", ".join(f"CASE WHEN kind = 'record' THEN f[{i + 1}] END AS {n}" for i, n in enumerate(RECORD_FIELDS))}
+FROM vkinds"""
+
+LINE_ANOMALY_PROFILE_SQL = f"""WITH {LINE_CTES},
+copies AS (SELECT file_path, count(*) - count(DISTINCT line_no) AS n_repeated_rows FROM variant_lines GROUP BY file_path)
+SELECT k.file_path, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'header') AS n_header,
+       count(*) FILTER (WHERE kind = 'record') AS n_records,
+       count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
+       count(*) FILTER (WHERE text = '') AS n_blank,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS n_cr,
+       count(*) FILTER (WHERE contains(line, chr(65533))) AS n_replacement,
+       count(*) FILTER (WHERE kind = 'record' AND n_fields > 10) AS n_extra_columns,
+       any_value(c.n_repeated_rows) AS n_repeated_rows
+FROM vkinds k JOIN copies c ON c.file_path = k.file_path
+GROUP BY k.file_path"""
+
+GENOTYPE_CLASS_COUNTS_SQL = f"""WITH {LINE_CTES}
+SELECT file_path, GT, count(*) AS n_records FROM vstages GROUP BY file_path, GT"""

@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, NORMAL
+from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
-from cohortqc.operators.matching import match_facts, normal_files
+from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files
 from cohortqc.operators.runlog import latest_log_per_file
-from cohortqc.operators.variants import FUNNEL, file_counts, filtered_lines_of
+from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered_lines_of
 from cohortqc.sources.tables import InputTables
 
 
@@ -235,3 +235,97 @@ def upsert_changes(t: InputTables, cutoff) -> DataFrame:
     j = old.join(new, ["Cohort", "SampleID"])
     changed = ~F.col("old_Note").eqNullSafe(F.col("new_Note")) | ~F.col("old_Het_Count").eqNullSafe(F.col("new_Het_Count"))
     return j.filter(changed).select("Cohort", "SampleID", "old_Note", "new_Note", "old_Het_Count", "new_Het_Count")
+
+
+# Reference SQL (DuckDB) for the stage outputs, built on the shared CTEs.
+
+_TOKEN_LIST = ", ".join("'" + tok.replace("'", "''") + "'" for tok in MISSING_TOKENS)
+_DECIMAL_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _nullify(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKEN_LIST}) THEN NULL ELSE {col} END"
+
+
+def _decimal(col: str) -> str:
+    v = f"CASE WHEN regexp_full_match({col}, '{_DECIMAL_RE}') THEN TRY_CAST(trim({col}) AS DOUBLE) END"
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+STAGE_CTES = MATCH_CTES + "," + LINE_CTES + """,
+normal_files AS (SELECT DISTINCT Cohort, GZ_File FROM matches WHERE Note = 'NORMAL'),
+normal_counts AS (
+  SELECT n.Cohort, n.GZ_File,
+         coalesce(v.n_lines, 0) AS n_lines, coalesce(v.N_Records, 0) AS N_Records,
+         coalesce(v.GT_Missing, 0) AS GT_Missing, coalesce(v.After_GT_Het, 0) AS After_GT_Het,
+         coalesce(v.After_DP, 0) AS After_DP, coalesce(v.After_GQ, 0) AS After_GQ,
+         coalesce(v.After_GQ, 0) AS Het_Count
+  FROM normal_files n LEFT JOIN vfunnel v ON v.file_path = n.GZ_File
+),
+matched AS (
+  SELECT m.*, c.n_lines, c.N_Records, c.GT_Missing, c.After_GT_Het, c.After_DP, c.After_GQ, c.Het_Count
+  FROM matches m LEFT JOIN normal_counts c ON c.GZ_File = m.GZ_File
+)"""
+
+VERIFY_INPUTS_SQL = f"""WITH {STAGE_CTES}
+SELECT coalesce(raw_id, '') AS SampleID, coalesce(Age, '') AS Age, coalesce(Ancestry, '') AS Ancestry,
+       coalesce(IQ, '') AS IQ, Cohort, coalesce(GZ_File, '') AS GZ_File, n_lines AS Line_Count, Note
+FROM matched"""
+
+FILE_LINE_COUNTS_SQL = f"WITH {STAGE_CTES} SELECT GZ_File, n_lines AS Line_Count FROM normal_counts"
+
+PROGRESSIVE_COUNTS_SQL = f"""WITH {STAGE_CTES}
+SELECT f.Cohort, f.GZ_File, coalesce(v.N_Records, 0) AS N_Records, coalesce(v.GT_Missing, 0) AS GT_Missing,
+       coalesce(v.After_GT_Het, 0) AS After_GT_Het, coalesce(v.After_DP, 0) AS After_DP,
+       coalesce(v.After_GQ, 0) AS After_GQ, coalesce(v.After_GQ, 0) AS Het_Count
+FROM files f LEFT JOIN vfunnel v ON v.file_path = f.GZ_File"""
+
+FILTER_VARIANT_FILES_SQL = f"""WITH {STAGE_CTES}
+SELECT Cohort, string_split(GZ_File, '/')[-1] AS GZ_File,
+       regexp_replace(string_split(GZ_File, '/')[-1], '\\.gz$', '') || '.het_dp20_gq30.gz' AS Filtered_GZ_File,
+       N_Records, After_GT_Het, After_DP, After_GQ, Het_Count
+FROM normal_counts"""
+
+COHORT_HET_COUNTS_SQL = f"""WITH {STAGE_CTES}
+SELECT {_nullify("raw_id")} AS SampleID, {_decimal(_nullify("Age"))} AS Age,
+       {_nullify("Ancestry")} AS Ancestry, {_decimal(_nullify("IQ"))} AS IQ, Cohort, Het_Count
+FROM matched"""
+
+COHORT_FUNNEL_TOTALS_SQL = f"""WITH {STAGE_CTES}
+SELECT Cohort, count(*) AS n_files, CAST(sum(N_Records) AS BIGINT) AS N_Records,
+       CAST(sum(GT_Missing) AS BIGINT) AS GT_Missing, CAST(sum(After_GT_Het) AS BIGINT) AS After_GT_Het,
+       CAST(sum(After_DP) AS BIGINT) AS After_DP, CAST(sum(Het_Count) AS BIGINT) AS Het_Count
+FROM normal_counts GROUP BY Cohort"""
+
+SAMPLE_PROGRESSIVE_COUNTS_SQL = f"""WITH {STAGE_CTES}
+SELECT {_nullify("raw_id")} AS SampleID, {_nullify("Age")} AS Age, {_nullify("Ancestry")} AS Ancestry,
+       {_nullify("IQ")} AS IQ, Cohort, string_split(GZ_File, '/')[-1] AS GZ_File,
+       regexp_replace(string_split(GZ_File, '/')[-1], '\\.gz$', '') || '.het_dp20_gq30.gz' AS Filtered_GZ_File,
+       N_Records, After_GT_Het, After_DP, After_GQ, Het_Count
+FROM matched"""
+
+EMPTY_VARIANT_FILES_SQL = f"""WITH {STAGE_CTES}
+SELECT f.Cohort, f.GZ_File, f.size_bytes,
+       CASE WHEN f.size_bytes = 0 THEN 'zero_bytes' WHEN coalesce(v.n_lines, 0) = 0 THEN 'no_lines'
+            ELSE 'header_only' END AS reason,
+       (SELECT count(*) FROM matches m WHERE m.Note = 'NORMAL' AND m.GZ_File = f.GZ_File) AS n_normal_rows
+FROM files f LEFT JOIN vfunnel v ON v.file_path = f.GZ_File
+WHERE coalesce(v.N_Records, 0) = 0"""
+
+MERGE_PROGRESSIVE_COUNTS_SQL = f"""WITH {STAGE_CTES},
+ok AS (
+  SELECT line_no, regexp_extract_all(line, '(\\w+)=(\\S+)', 1) AS keys,
+         regexp_extract_all(line, '(\\w+)=(\\S+)', 2) AS vals
+  FROM run_log WHERE starts_with(line, '[OK]')
+),
+kv AS (
+  SELECT line_no, {", ".join(f"vals[len(keys) + 1 - list_position(list_reverse(keys), '{k}')] AS {k}_v" for k in ("in", "out") + FUNNEL_COUNTS)}
+  FROM ok WHERE list_contains(keys, 'in')
+),
+latest AS (
+  SELECT * FROM kv QUALIFY row_number() OVER (PARTITION BY in_v ORDER BY line_no DESC) = 1
+)
+SELECT {_nullify("raw_id")} AS SampleID, {_nullify("Age")} AS Age, {_nullify("Ancestry")} AS Ancestry,
+       {_nullify("IQ")} AS IQ, Cohort, string_split(m.GZ_File, '/')[-1] AS GZ_File, l.out_v AS Filtered_GZ_File,
+       {", ".join(f"CASE WHEN regexp_full_match(l.{k}_v, '[+-]?[0-9]+') THEN TRY_CAST(l.{k}_v AS BIGINT) END AS {k}" for k in FUNNEL_COUNTS)}
+FROM matches m LEFT JOIN latest l ON l.in_v = string_split(m.GZ_File, '/')[-1]"""
