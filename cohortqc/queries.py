@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortqc.operators import cohorts, graph, matching, metadata, report, runlog, sites, variants
 from cohortqc.plans import dataset
+from cohortqc.runtime import scratch_path
+from cohortqc.sinks import writers
 from cohortqc.sources.tables import load_tables, read_table
 
 # The deep sample used by the single-file entry point.
@@ -335,3 +337,19 @@ def sample_het_sites(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
     calls = sites.passing_calls(t.variant_lines, matching.normal_files(m))
     return sites.sample_het_sites(calls, samples)
+
+
+# Round trips through the written outputs
+
+def reload_progressive_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged progressive table as text, then read it back with its fixed types."""
+    out = scratch_path(spark, "progressive")
+    writers.write_progressive_counts(dataset.merge_progressive_counts(_t(spark, root)), out)
+    return writers.read_progressive_counts(spark, out)
+
+
+def scan_cohort_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Write the per-cohort Parquet datasets, then read every one back as one table."""
+    out = scratch_path(spark, "cohorts")
+    writers.write_cohort_parquet(dataset.cohort_parquet_export(_t(spark, root)), out)
+    return writers.read_cohort_parquet(spark, out)
