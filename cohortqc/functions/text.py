@@ -19,8 +19,8 @@ _SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    """The line without one trailing carriage return (no regex: a suffix test and a cut)."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def null_if_missing(value: Column, tokens=MISSING_TOKENS) -> Column:

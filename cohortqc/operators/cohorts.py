@@ -15,10 +15,6 @@ from cohortqc.functions.text import base_name, filtered_name, parent_name, strip
 from cohortqc.sources.tables import InputTables
 
 
-class MetadataHeaderError(ValueError):
-    """A cohort's metadata header has no SampleID column."""
-
-
 def discover_cohorts(cohort_dirs: DataFrame) -> DataFrame:
     """Cohort folders holding a metadata file: ``Cohort, metadata_path``."""
     return cohort_dirs.filter(
@@ -32,7 +28,7 @@ def discover_cohorts(cohort_dirs: DataFrame) -> DataFrame:
 def cohort_metadata_lines(t: InputTables) -> DataFrame:
     """Each cohort's metadata lines, one per line_no: ``Cohort, line_no, line``."""
     cohorts = discover_cohorts(t.cohort_dirs)
-    lines = t.metadata_lines.dropDuplicates(["meta_path", "line_no"])
+    lines = t.metadata_lines.select("meta_path", "line_no", "line").distinct()
     return lines.join(cohorts, lines.meta_path == cohorts.metadata_path).select(
         "Cohort", "line_no", "line"
     )
@@ -51,19 +47,16 @@ def _column_index(header: Column, name: str) -> Column:
     return F.when(from_end > 0, F.size(header) - from_end + 1).otherwise(F.lit(0)).cast("int")
 
 
-def require_sample_id(headers: DataFrame) -> None:
-    """Fail, naming the cohorts, when a metadata header lacks SampleID.
+def require_sample_id(headers: DataFrame) -> DataFrame:
+    """The headers, failing the query that reads them if one lacks SampleID.
 
-    Collects at most one row per cohort, so the check is bounded by the number
-    of cohort folders, not by the data.
+    The check is part of the plan (``raise_error`` on the offending header),
+    so it costs no separate job and cannot be skipped by a caller.
     """
-    bad = (
-        headers.filter(~F.array_contains("header", "SampleID"))
-        .select("Cohort").orderBy("Cohort").limit(50).collect()
+    ok = F.when(F.array_contains("header", "SampleID"), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("metadata header lacks SampleID in: "), F.col("Cohort")))
     )
-    if bad:
-        names = ", ".join(r["Cohort"] for r in bad)
-        raise MetadataHeaderError(f"metadata header lacks SampleID in: {names}")
+    return headers.filter(ok)
 
 
 def bound_metadata(t: InputTables, check: bool = True) -> DataFrame:
@@ -75,7 +68,7 @@ def bound_metadata(t: InputTables, check: bool = True) -> DataFrame:
     lines = cohort_metadata_lines(t)
     headers = metadata_headers(lines)
     if check:
-        require_sample_id(headers)
+        headers = require_sample_id(headers)
     rows = lines.filter((F.col("line_no") != 0) & (F.col("line") != ""))
     rows = rows.join(headers, "Cohort").withColumn("fields", F.split("line", "\t", -1))
     values = [

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.config import MISSING, MULTIPLE_MATCH, NORMAL
 from cohortqc.operators.cohorts import COHORT_CTES, bound_metadata, cohort_files
+from cohortqc.runtime import settle
 from cohortqc.sources.tables import InputTables
 
 
@@ -66,6 +67,15 @@ def match_facts(t: InputTables) -> DataFrame:
     )
 
 
+def settled_matches(t: InputTables) -> DataFrame:
+    """:func:`match_facts` computed once and kept in the checkpoint folder.
+
+    One row per metadata row: small next to the variant lines, and reused by
+    every branch of a plan (file list, counts join, outputs).
+    """
+    return settle(match_facts(t))
+
+
 def sample_file_matches(t: InputTables) -> DataFrame:
     """Per metadata row: hits by name prefix within its cohort and the resulting status."""
     return match_facts(t).select(

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.functions.text import digits_as_bigint
-from cohortqc.operators.variants import passing_records, restrict_to_files
+from cohortqc.operators.variants import passing_records
+from cohortqc.runtime import join_small
 from cohortqc.plans.dataset import STAGE_CTES
 
 
 def passing_calls(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Passing records of ``files`` (``Cohort, GZ_File``), tagged with their cohort."""
-    recs = passing_records(restrict_to_files(lines, files))
     f = files.select("Cohort", F.col("GZ_File").alias("file_path")).distinct()
-    return recs.join(f, "file_path")
+    return passing_records(join_small(lines, f, "file_path"))
 
 
 def chrom_het_counts(calls: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def sample_het_sites(calls: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("file_path").alias("GZ_File"), "line_no", "CHROM",
         digits_as_bigint(F.col("POS_text")).alias("POS"), "REF", "ALT", "GT", "DP", "GQ",
     )
-    return samples.join(c, "GZ_File").select(
+    return join_small(c, samples, "GZ_File").select(
         "Cohort", "SampleID", "GZ_File", "line_no", "CHROM", "POS", "REF", "ALT", "GT", "DP", "GQ"
     )
 

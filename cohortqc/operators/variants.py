@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortqc.functions.rows import rows_where
 from cohortqc.functions.text import base_name, digits_as_bigint, filtered_name
+from cohortqc.runtime import join_small, settle
 from cohortqc.functions.vcf import (
     HEADER, MALFORMED, RECORD, RECORD_FIELDS, STAGE_DP, STAGE_GQ, STAGE_HET,
     clean_line, field, filter_stage, genotype_field, is_gt_missing, line_kind, stage_name,
@@ -53,14 +55,25 @@ def with_calls(parsed: DataFrame) -> DataFrame:
 
 
 def restrict_to_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the given files only (``files`` has ``GZ_File``)."""
+    """Lines of the given files only (``files`` has ``GZ_File``).
+
+    The file list is small next to the lines: it is broadcast after a size
+    check, so the lines are filtered where they are scanned, never shuffled
+    by file (which would put a deep sample's lines into one task).
+    """
     keep = files.select(F.col("GZ_File").alias("file_path")).distinct()
-    return lines.join(keep, "file_path", "left_semi")
+    return join_small(lines, keep, "file_path", "left_semi")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, line_no)``; stored copies agree, so any copy will do."""
-    return lines.dropDuplicates(["file_path", "line_no"])
+    """One row per ``(file_path, line_no)``.
+
+    Stored copies of a line agree in every column, so a plain ``distinct`` (a
+    hash aggregate on the row) removes them; deduplicating on the key alone
+    would need a first-value aggregate over text, which Spark runs as a
+    sort-based aggregate.
+    """
+    return lines.distinct()
 
 
 def parsed_vcf_records(lines: DataFrame) -> DataFrame:
@@ -73,7 +86,8 @@ def parsed_vcf_records(lines: DataFrame) -> DataFrame:
 
 def record_calls(lines: DataFrame) -> DataFrame:
     """Record lines (not deduplicated) with parsed calls and stage."""
-    p = parse_lines(lines).filter(F.col("kind") == RECORD)
+    p = parse_lines(lines)
+    p = rows_where(p, F.col("kind") == RECORD, p.columns)
     return with_calls(p)
 
 
@@ -81,8 +95,9 @@ def genotype_calls(lines: DataFrame) -> DataFrame:
     """One typed row per record: site, raw GT/DP/GQ and their integer values."""
     c = record_calls(distinct_lines(lines))
     f = F.col("fields")
+    extra = [x for x in lines.columns if x not in ("file_path", "line_no", "line")]
     return c.select(
-        "file_path", "line_no",
+        "file_path", "line_no", *extra,
         field(f, "CHROM").alias("CHROM"),
         digits_as_bigint(field(f, "POS")).alias("POS"),
         field(f, "REF").alias("REF"),
@@ -98,22 +113,23 @@ def record_filter_stage(lines: DataFrame) -> DataFrame:
     c = record_calls(lines).select(
         "file_path", "line_no", "gt_missing", stage_name(F.col("stage")).alias("stage")
     )
-    return c.dropDuplicates(["file_path", "line_no"])
+    return c.distinct()
 
 
 def passing_records(lines: DataFrame) -> DataFrame:
     """Records passing all three filters, one per ``(file_path, line_no)``, with site and call fields."""
-    c = record_calls(lines).filter(F.col("stage") == STAGE_GQ)
+    c = record_calls(lines)
     f = F.col("fields")
-    c = c.select(
-        "file_path", "line_no",
+    extra = [x for x in lines.columns if x not in ("file_path", "line_no", "line")]
+    c = rows_where(c, F.col("stage") == STAGE_GQ, [
+        "file_path", "line_no", *extra,
         field(f, "CHROM").alias("CHROM"),
         field(f, "POS").alias("POS_text"),
         field(f, "REF").alias("REF"),
         field(f, "ALT").alias("ALT"),
         "GT", "DP", "GQ",
-    )
-    return c.dropDuplicates(["file_path", "line_no"])
+    ])
+    return c.distinct()
 
 
 def line_facts(lines: DataFrame) -> DataFrame:
@@ -176,6 +192,7 @@ def file_counts(lines: DataFrame, files: DataFrame, measures=FUNNEL) -> DataFram
 
     Only the listed files' lines are parsed.
     """
+    files = settle(files)
     stats = file_line_stats(restrict_to_files(lines, files)).select(
         F.col("file_path").alias("GZ_File"), *measures
     )
@@ -199,7 +216,7 @@ def line_anomaly_profile(lines: DataFrame) -> DataFrame:
 
 def genotype_class_counts(lines: DataFrame) -> DataFrame:
     """Per file and exact GT text (null for no GT key): number of records."""
-    c = record_calls(lines).select("file_path", "line_no", "GT").dropDuplicates(["file_path", "line_no"])
+    c = record_calls(lines).select("file_path", "line_no", "GT").distinct()
     return c.groupBy("file_path", "GT").agg(F.count("*").alias("n_records"))
 
 
@@ -207,22 +224,18 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     """Header lines and passing records, one per ``(file_path, line_no)``, CR dropped."""
     p = with_calls(parse_lines(lines))
     keep = (F.col("kind") == HEADER) | ((F.col("kind") == RECORD) & (F.col("stage") == STAGE_GQ))
-    return (
-        p.filter(keep)
-        .select("file_path", "line_no", F.col("text").alias("line"))
-        .dropDuplicates(["file_path", "line_no"])
-    )
+    extra = [x for x in lines.columns if x not in ("file_path", "line_no", "line")]
+    return rows_where(p, keep, ["file_path", "line_no", *extra, F.col("text").alias("line")]).distinct()
 
 
 def filtered_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Content of each filtered output for ``files`` (``Cohort, GZ_File``)."""
-    kept = kept_lines(restrict_to_files(lines, files))
     named = files.select(
-        "Cohort", "GZ_File", filtered_name(base_name(F.col("GZ_File"))).alias("Filtered_GZ_File")
-    )
-    return kept.join(named, kept.file_path == named.GZ_File).select(
-        "Cohort", "Filtered_GZ_File", "GZ_File", "line_no", "line"
-    )
+        F.col("GZ_File").alias("file_path"), "Cohort",
+        filtered_name(base_name(F.col("GZ_File"))).alias("Filtered_GZ_File"),
+    ).distinct()
+    kept = kept_lines(join_small(lines, named, "file_path"))
+    return kept.select("Cohort", "Filtered_GZ_File", F.col("file_path").alias("GZ_File"), "line_no", "line")
 
 
 # Reference SQL (DuckDB): line classification, FORMAT lookup and filter stage.

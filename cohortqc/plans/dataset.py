@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
-from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files
+from cohortqc.operators.matching import MATCH_CTES, normal_files, settled_matches
 from cohortqc.operators.runlog import latest_log_per_file
 from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered_lines_of
 from cohortqc.sources.tables import InputTables
@@ -42,7 +42,7 @@ def _normal_counts(t: InputTables, m: DataFrame, measures) -> DataFrame:
 
 def manifest(t: InputTables) -> DataFrame:
     """Stage one with row positions kept: the eight manifest columns plus ``line_no``."""
-    m = match_facts(t)
+    m = settled_matches(t)
     counts = _normal_counts(t, m, ("n_lines",)).select("GZ_File", F.col("n_lines").alias("Line_Count"))
     j = m.join(counts, "GZ_File", "left")
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("SampleID", "Age", "Ancestry", "IQ")]
@@ -61,7 +61,7 @@ def verify_inputs(t: InputTables) -> DataFrame:
 
 def file_line_counts(t: InputTables) -> DataFrame:
     """Every line of each NORMAL-matched file, headers, blank and malformed lines included."""
-    m = match_facts(t)
+    m = settled_matches(t)
     return _normal_counts(t, m, ("n_lines",)).select("GZ_File", F.col("n_lines").alias("Line_Count"))
 
 
@@ -75,7 +75,7 @@ def progressive_counts(t: InputTables) -> DataFrame:
 
 def filter_variant_files(t: InputTables) -> DataFrame:
     """Stage two: per distinct NORMAL file, base names and the counts a log line reports."""
-    c = _normal_counts(t, match_facts(t), FUNNEL)
+    c = _normal_counts(t, settled_matches(t), FUNNEL)
     name = base_name(F.col("GZ_File"))
     return c.select(
         "Cohort", name.alias("GZ_File"), filtered_name(name).alias("Filtered_GZ_File"),
@@ -85,12 +85,12 @@ def filter_variant_files(t: InputTables) -> DataFrame:
 
 def filtered_variant_lines(t: InputTables) -> DataFrame:
     """Content of every filtered output: headers and passing records of each NORMAL file."""
-    return filtered_lines_of(t.variant_lines, normal_files(match_facts(t)))
+    return filtered_lines_of(t.variant_lines, normal_files(settled_matches(t)))
 
 
 def cohort_funnel_totals(t: InputTables) -> DataFrame:
     """Per cohort, the funnel summed over its distinct NORMAL files."""
-    c = _normal_counts(t, match_facts(t), FUNNEL)
+    c = _normal_counts(t, settled_matches(t), FUNNEL)
     return c.groupBy("Cohort").agg(
         F.count("*").alias("n_files"),
         *[F.sum(k).cast("bigint").alias(k) for k in ("N_Records", "GT_Missing", "After_GT_Het", "After_DP", "Het_Count")],
@@ -110,7 +110,7 @@ def _typed_dataset(rows: DataFrame) -> DataFrame:
 
 def matched_het_counts(t: InputTables) -> DataFrame:
     """Raw matched rows with ``Het_Count`` of their NORMAL file (null otherwise)."""
-    m = match_facts(t)
+    m = settled_matches(t)
     counts = _normal_counts(t, m, ("Het_Count",)).select("GZ_File", "Het_Count")
     return m.join(counts, "GZ_File", "left")
 
@@ -122,7 +122,7 @@ def cohort_het_counts(t: InputTables) -> DataFrame:
 
 def sample_progressive_counts(t: InputTables) -> DataFrame:
     """The twelve-column progressive table computed from the lines, one row per metadata row."""
-    m = match_facts(t)
+    m = settled_matches(t)
     counts = _normal_counts(t, m, FUNNEL_COUNTS).drop("Cohort")
     j = m.join(counts, "GZ_File", "left")
     name = base_name(F.col("GZ_File"))
@@ -172,7 +172,7 @@ def cohort_parquet_export(t: InputTables) -> DataFrame:
 
 def resume_pending_files(t: InputTables) -> DataFrame:
     """NORMAL files with no complete success line (non-null Het_Count) as the newest for their name."""
-    files = normal_files(match_facts(t)).withColumn("name", base_name(F.col("GZ_File")))
+    files = normal_files(settled_matches(t)).withColumn("name", base_name(F.col("GZ_File")))
     done = latest_log_per_file(t.run_log).filter(F.col("Het_Count").isNotNull()).select(
         F.col("GZ_File").alias("name")
     )
@@ -202,7 +202,7 @@ def empty_variant_files(t: InputTables) -> DataFrame:
 
     files = cohort_files(t).select("Cohort", "GZ_File", "size_bytes")
     c = file_counts(t.variant_lines, files, ("N_Records", "n_lines")).filter(F.col("N_Records") == 0)
-    m = match_facts(t).filter(F.col("Note") == NORMAL).groupBy("GZ_File").agg(
+    m = settled_matches(t).filter(F.col("Note") == NORMAL).groupBy("GZ_File").agg(
         F.count("*").alias("n_normal_rows")
     )
     reason = (

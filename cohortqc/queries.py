@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortqc.functions.rows import rows_where
 from cohortqc.operators import cohorts, graph, matching, metadata, report, runlog, sites, variants
 from cohortqc.plans import dataset
-from cohortqc.runtime import scratch_path
+from cohortqc.runtime import join_small, scratch_path
 from cohortqc.sinks import writers
-from cohortqc.sources.tables import load_tables, read_table
+from cohortqc.sources.tables import load_tables, read_table, spread_lines
 
 # The deep sample used by the single-file entry point.
 DEEP_SAMPLE_FILE = "/data/cohorts/input/Cohort_A/A00000000.g.vcf.gz"
@@ -27,6 +28,10 @@ def _t(spark: SparkSession, root: str):
     return load_tables(spark, root)
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return spread_lines(read_table(spark, root, "variant_lines"))
+
+
 # Sources and listings
 
 def discover_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -112,33 +117,32 @@ def duplicate_sample_ids(spark: SparkSession, root: str) -> DataFrame:
 # Variant lines
 
 def parsed_vcf_records(spark: SparkSession, root: str) -> DataFrame:
-    return variants.parsed_vcf_records(read_table(spark, root, "variant_lines"))
+    return variants.parsed_vcf_records(_lines(spark, root))
 
 
 def genotype_calls(spark: SparkSession, root: str) -> DataFrame:
-    return variants.genotype_calls(read_table(spark, root, "variant_lines"))
+    return variants.genotype_calls(_lines(spark, root))
 
 
 def record_filter_stage(spark: SparkSession, root: str) -> DataFrame:
-    return variants.record_filter_stage(read_table(spark, root, "variant_lines"))
+    return variants.record_filter_stage(_lines(spark, root))
 
 
 def line_anomaly_profile(spark: SparkSession, root: str) -> DataFrame:
-    return variants.line_anomaly_profile(read_table(spark, root, "variant_lines"))
+    return variants.line_anomaly_profile(_lines(spark, root))
 
 
 def genotype_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    return variants.genotype_class_counts(read_table(spark, root, "variant_lines"))
+    return variants.genotype_class_counts(_lines(spark, root))
 
 
 def format_key_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    files = cohorts.cohort_files(t).select("Cohort", "GZ_File")
-    recs = variants.parse_lines(variants.restrict_to_files(t.variant_lines, files))
-    recs = recs.filter(F.col("kind") == "record").select(
-        "file_path", "line_no", F.get(F.col("fields"), 8).alias("FORMAT")
-    ).dropDuplicates(["file_path", "line_no"])
-    recs = recs.join(files.select("Cohort", F.col("GZ_File").alias("file_path")), "file_path")
+    files = cohorts.cohort_files(t).select("Cohort", F.col("GZ_File").alias("file_path"))
+    recs = variants.parse_lines(join_small(t.variant_lines, files, "file_path"))
+    recs = rows_where(recs, F.col("kind") == "record", [
+        "file_path", "line_no", "Cohort", F.get(F.col("fields"), 8).alias("FORMAT")
+    ]).distinct()
     per_file = recs.groupBy("Cohort", "FORMAT", "file_path").agg(F.count("*").alias("n"))
     keys = F.split(F.col("FORMAT"), ":", -1)
     return per_file.groupBy("Cohort", "FORMAT").agg(
@@ -154,9 +158,8 @@ def format_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def depth_quality_histogram(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    files = cohorts.cohort_files(t).select("Cohort", "GZ_File")
-    calls = variants.genotype_calls(variants.restrict_to_files(t.variant_lines, files))
-    calls = calls.join(files.select("Cohort", F.col("GZ_File").alias("file_path")), "file_path")
+    files = cohorts.cohort_files(t).select("Cohort", F.col("GZ_File").alias("file_path"))
+    calls = variants.genotype_calls(join_small(t.variant_lines, files, "file_path"))
     long = calls.select("Cohort", F.explode(F.array(
         F.struct(F.lit("DP").alias("metric"), F.col("DP_value").alias("v")),
         F.struct(F.lit("GQ").alias("metric"), F.col("GQ_value").alias("v")),
@@ -310,7 +313,7 @@ def _calls(spark: SparkSession, root: str, files_of):
 
 
 def _normal(t):
-    return matching.normal_files(matching.match_facts(t))
+    return matching.normal_files(matching.settled_matches(t))
 
 
 def chrom_het_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +334,7 @@ def approx_distinct_het_sites(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_het_sites(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    m = matching.match_facts(t)
+    m = matching.settled_matches(t)
     samples = m.filter((F.col("Note") == "NORMAL") & (F.col("id") != "")).select(
         "Cohort", F.col("id").alias("SampleID"), "GZ_File"
     ).distinct()

@@ -33,3 +33,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run of ``name``."""
     return f"{checkpoint_dir(spark).rstrip('/')}/cohortqc-{name}-{uuid.uuid4().hex}"
+
+
+# Largest side, in rows, that a join broadcasts; above it the join shuffles and
+# AQE's skew handling splits oversized partitions of the large side.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def settle(df):
+    """Materialise ``df`` in the checkpoint folder and continue from the written copy.
+
+    Used for the small tables many branches of a plan reuse (matches, file
+    lists): they are computed once, their lineage is cut, and a lost executor
+    re-reads them instead of recomputing them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS):
+    """Join ``big`` to a side expected to be small (a file or sample list).
+
+    The small side is settled (computed once, exact row count known); it is
+    broadcast only when that count is within ``max_rows``, otherwise the join
+    is left to a shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    fixed = settle(small)
+    if fixed.count() <= max_rows:
+        return big.join(F.broadcast(fixed), on, how)
+    return big.join(fixed, on, how)

@@ -40,12 +40,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a variant-line table stored in fewer files than there are task slots.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    file with one row group is scanned by a single task. Such a table is
+    hash-partitioned on ``(file_path, line_no)`` -- the key every line-level
+    aggregation groups on first, so Spark reuses this partitioning instead of
+    shuffling again. A large table, stored in many files, is left as scanned.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if len(lines.inputFiles()) >= slots:
+        return lines
+    return lines.repartition(slots, "file_path", "line_no")
+
+
 def load_tables(spark: SparkSession, root: str, with_log: bool = True) -> InputTables:
     """Lazily read the input tables under ``root``; nothing is scanned until an action."""
     return InputTables(
         cohort_dirs=read_table(spark, root, "cohort_dirs"),
         metadata_lines=read_table(spark, root, "metadata_lines"),
         variant_files=read_table(spark, root, "variant_files"),
-        variant_lines=read_table(spark, root, "variant_lines"),
+        variant_lines=spread_lines(read_table(spark, root, "variant_lines")),
         run_log=read_table(spark, root, "run_log") if with_log else None,
     )

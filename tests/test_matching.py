@@ -109,9 +109,10 @@ def test_empty_id_matches_every_file_and_case_mismatch(spark):
 
 
 def test_header_without_sample_id_fails(spark):
-    t = make_tables(spark, {"Cohort_A": {"metadata": ["Sample\tAge", "x\t1"], "files": {}}})
-    with pytest.raises(cohorts.MetadataHeaderError, match="Cohort_A"):
-        cohorts.scan_metadata(t)
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["Sample\tAge", "x\t1"], "files": {}},
+                            "Cohort_B": {"metadata": ["SampleID", "y"], "files": {}}})
+    with pytest.raises(Exception, match="lacks SampleID in: Cohort_A"):
+        cohorts.scan_metadata(t).collect()
 
 
 def test_quarantine_and_duplicates(t):
