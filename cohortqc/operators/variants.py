@@ -54,15 +54,16 @@ def with_calls(parsed: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+def restrict_to_files(lines: DataFrame, files: DataFrame, n_files: int | None = None) -> DataFrame:
     """Lines of the given files only (``files`` has ``GZ_File``).
 
     The file list is small next to the lines: it is broadcast after a size
-    check, so the lines are filtered where they are scanned, never shuffled
-    by file (which would put a deep sample's lines into one task).
+    check (``n_files`` when the caller knows it), so the lines are filtered
+    where they are scanned, never shuffled by file (which would put a deep
+    sample's lines into one task).
     """
     keep = files.select(F.col("GZ_File").alias("file_path")).distinct()
-    return join_small(lines, keep, "file_path", "left_semi")
+    return join_small(lines, keep, "file_path", "left_semi", rows=n_files)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def file_counts(lines: DataFrame, files: DataFrame, measures=FUNNEL) -> DataFram
     Only the listed files' lines are parsed.
     """
     files = settle(files)
-    stats = file_line_stats(restrict_to_files(lines, files)).select(
+    stats = file_line_stats(restrict_to_files(lines, files, files.count())).select(
         F.col("file_path").alias("GZ_File"), *measures
     )
     out = files.join(stats, "GZ_File", "left")

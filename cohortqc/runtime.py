@@ -51,16 +51,20 @@ def settle(df):
     return df.checkpoint(eager=True)
 
 
-def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS):
+def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+               rows: int | None = None):
     """Join ``big`` to a side expected to be small (a file or sample list).
 
-    The small side is settled (computed once, exact row count known); it is
+    The small side is settled (computed once, exact row count known) unless
+    the caller passes ``rows``, an upper bound it already knows; it is
     broadcast only when that count is within ``max_rows``, otherwise the join
     is left to a shuffle.
     """
     from pyspark.sql import functions as F
 
-    fixed = settle(small)
-    if fixed.count() <= max_rows:
-        return big.join(F.broadcast(fixed), on, how)
-    return big.join(fixed, on, how)
+    if rows is None:
+        small = settle(small)
+        rows = small.count()
+    if rows <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
