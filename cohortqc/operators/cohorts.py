@@ -207,3 +207,21 @@ FROM files"""
 SHARED_BASENAME_FILES_SQL = f"""WITH {COHORT_CTES}
 SELECT file_name, count(DISTINCT Cohort) AS n_cohorts, list_sort(list_distinct(list(Cohort))) AS cohorts
 FROM files GROUP BY file_name HAVING count(DISTINCT Cohort) >= 2"""
+
+METADATA_HEADER_PROFILE_SQL = f"""WITH {COHORT_CTES},
+body AS (
+  SELECT l.Cohort, l.line, len(string_split(l.line, chr(9))) AS width, h.header
+  FROM meta_lines l LEFT JOIN meta_header h USING (Cohort) WHERE l.line_no <> 0
+),
+counts AS (
+  SELECT Cohort, count(*) FILTER (WHERE line <> '') AS n_rows, count(*) FILTER (WHERE line = '') AS n_blank,
+         count(*) FILTER (WHERE line <> '' AND width < len(header)) AS n_short,
+         count(*) FILTER (WHERE line <> '' AND width > len(header)) AS n_long
+  FROM body GROUP BY Cohort
+)
+SELECT c.Cohort, h.header AS columns, coalesce(list_contains(h.header, 'SampleID'), false) AS has_sample_id,
+       list_filter(['Age', 'Ancestry', 'IQ'], lambda x: NOT coalesce(list_contains(h.header, x), false)) AS missing_optional,
+       list_filter(h.header, lambda x: x NOT IN ('SampleID', 'Age', 'Ancestry', 'IQ')) AS extra,
+       coalesce(n.n_rows, 0) AS n_rows, coalesce(n.n_blank, 0) AS n_blank,
+       coalesce(n.n_short, 0) AS n_short, coalesce(n.n_long, 0) AS n_long
+FROM cohorts c LEFT JOIN meta_header h USING (Cohort) LEFT JOIN counts n USING (Cohort)"""

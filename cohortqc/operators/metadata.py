@@ -129,3 +129,20 @@ tagged AS (
   FROM meta m
 )
 SELECT * FROM tagged WHERE reason IS NOT NULL"""
+
+METADATA_MISSINGNESS_SQL = f"""WITH {STAGE_CTES},
+typed AS (
+  SELECT Cohort, {_nullify("raw_id")} AS SampleID, {_nullify("Age")} AS Age_raw, {_nullify("IQ")} AS IQ_raw,
+         {_nullify("Ancestry")} AS Ancestry, {_decimal(_nullify("Age"))} AS Age, {_decimal(_nullify("IQ"))} AS IQ
+  FROM matches
+)
+SELECT Cohort, 'SampleID' AS "column", count(*) AS n_rows, count(*) FILTER (WHERE SampleID IS NULL) AS n_missing,
+       CAST(NULL AS BIGINT) AS n_non_numeric FROM typed GROUP BY Cohort
+UNION ALL
+SELECT Cohort, 'Age', count(*), count(*) FILTER (WHERE Age_raw IS NULL),
+       count(*) FILTER (WHERE Age_raw IS NOT NULL AND Age IS NULL) FROM typed GROUP BY Cohort
+UNION ALL
+SELECT Cohort, 'Ancestry', count(*), count(*) FILTER (WHERE Ancestry IS NULL), NULL FROM typed GROUP BY Cohort
+UNION ALL
+SELECT Cohort, 'IQ', count(*), count(*) FILTER (WHERE IQ_raw IS NULL),
+       count(*) FILTER (WHERE IQ_raw IS NOT NULL AND IQ IS NULL) FROM typed GROUP BY Cohort"""

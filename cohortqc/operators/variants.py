@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.functions.rows import rows_where
+from cohortqc.operators.cohorts import COHORT_CTES
 from cohortqc.functions.text import base_name, digits_as_bigint, filtered_name
 from cohortqc.runtime import join_small, settle
 from cohortqc.functions.vcf import (
@@ -322,3 +323,27 @@ GROUP BY k.file_path"""
 
 GENOTYPE_CLASS_COUNTS_SQL = f"""WITH {LINE_CTES}
 SELECT file_path, GT, count(*) AS n_records FROM vstages GROUP BY file_path, GT"""
+
+FORMAT_KEY_PROFILE_SQL = f"""WITH {COHORT_CTES}, {LINE_CTES},
+recs AS (
+  SELECT f.Cohort, k.file_path, k.f[9] AS FORMAT FROM vkinds k JOIN files f ON f.GZ_File = k.file_path
+  WHERE k.kind = 'record'
+)
+SELECT Cohort, FORMAT, count(*) AS n_records, count(DISTINCT file_path) AS n_files,
+       list_contains(string_split(FORMAT, ':'), 'GT') AS has_gt,
+       list_contains(string_split(FORMAT, ':'), 'DP') AS has_dp,
+       list_contains(string_split(FORMAT, ':'), 'GQ') AS has_gq,
+       len(list_distinct(string_split(FORMAT, ':'))) < len(string_split(FORMAT, ':')) AS has_repeat
+FROM recs GROUP BY Cohort, FORMAT"""
+
+DEPTH_QUALITY_HISTOGRAM_SQL = f"""WITH {COHORT_CTES}, {LINE_CTES},
+vals AS (
+  SELECT f.Cohort, 'DP' AS metric,
+         CASE WHEN regexp_full_match(s.DP, '[0-9]+') THEN TRY_CAST(s.DP AS BIGINT) END AS v
+  FROM vstages s JOIN files f ON f.GZ_File = s.file_path
+  UNION ALL
+  SELECT f.Cohort, 'GQ', CASE WHEN regexp_full_match(s.GQ, '[0-9]+') THEN TRY_CAST(s.GQ AS BIGINT) END
+  FROM vstages s JOIN files f ON f.GZ_File = s.file_path
+)
+SELECT Cohort, metric, CAST(least(floor(v / 10) * 10, 100) AS BIGINT) AS bin, count(*) AS n_records
+FROM vals GROUP BY ALL"""

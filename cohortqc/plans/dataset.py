@@ -329,3 +329,120 @@ SELECT {_nullify("raw_id")} AS SampleID, {_nullify("Age")} AS Age, {_nullify("An
        {_nullify("IQ")} AS IQ, Cohort, string_split(m.GZ_File, '/')[-1] AS GZ_File, l.out_v AS Filtered_GZ_File,
        {", ".join(f"CASE WHEN regexp_full_match(l.{k}_v, '[+-]?[0-9]+') THEN TRY_CAST(l.{k}_v AS BIGINT) END AS {k}" for k in FUNNEL_COUNTS)}
 FROM matches m LEFT JOIN latest l ON l.in_v = string_split(m.GZ_File, '/')[-1]"""
+
+_LATEST_LOG = """
+ok AS (
+  SELECT line_no, regexp_extract_all(line, '(\\w+)=(\\S+)', 1) AS keys,
+         regexp_extract_all(line, '(\\w+)=(\\S+)', 2) AS vals
+  FROM run_log WHERE starts_with(line, '[OK]')
+),
+kv AS (
+  SELECT line_no, """ + ", ".join(f"vals[len(keys) + 1 - list_position(list_reverse(keys), '{k}')] AS {k}_v"
+                               for k in ("in", "out") + FUNNEL_COUNTS) + """
+  FROM ok WHERE list_contains(keys, 'in')
+),
+latest AS (
+  SELECT in_v AS name, """ + ", ".join(
+    f"CASE WHEN regexp_full_match({k}_v, '[+-]?[0-9]+') THEN TRY_CAST({k}_v AS BIGINT) END AS {k}"
+    for k in FUNNEL_COUNTS) + """
+  FROM kv QUALIFY row_number() OVER (PARTITION BY in_v ORDER BY line_no DESC) = 1
+)"""
+
+RESUME_PENDING_FILES_SQL = f"""WITH {STAGE_CTES}, {_LATEST_LOG}
+SELECT Cohort, GZ_File FROM normal_files
+WHERE string_split(GZ_File, '/')[-1] NOT IN (SELECT name FROM latest WHERE Het_Count IS NOT NULL)"""
+
+LOG_CONSISTENCY_CHECK_SQL = f"""WITH {STAGE_CTES}, {_LATEST_LOG},
+computed AS (
+  SELECT Cohort, string_split(GZ_File, '/')[-1] AS GZ_File, N_Records, After_GT_Het, After_DP, After_GQ, Het_Count
+  FROM normal_counts
+),
+pairs AS (
+  SELECT c.Cohort, c.GZ_File, m.measure,
+         CASE m.measure WHEN 'N_Records' THEN l.N_Records WHEN 'After_GT_Het' THEN l.After_GT_Het
+              WHEN 'After_DP' THEN l.After_DP WHEN 'After_GQ' THEN l.After_GQ ELSE l.Het_Count END AS logged,
+         CASE m.measure WHEN 'N_Records' THEN c.N_Records WHEN 'After_GT_Het' THEN c.After_GT_Het
+              WHEN 'After_DP' THEN c.After_DP WHEN 'After_GQ' THEN c.After_GQ ELSE c.Het_Count END AS computed
+  FROM computed c
+  CROSS JOIN (VALUES ('N_Records'), ('After_GT_Het'), ('After_DP'), ('After_GQ'), ('Het_Count')) m(measure)
+  LEFT JOIN latest l ON l.name = c.GZ_File
+)
+SELECT * FROM pairs WHERE logged IS DISTINCT FROM computed"""
+
+FILTERED_VARIANT_LINES_SQL = f"""WITH {STAGE_CTES}
+SELECT n.Cohort,
+       regexp_replace(string_split(n.GZ_File, '/')[-1], '\\.gz$', '') || '.het_dp20_gq30.gz' AS Filtered_GZ_File,
+       n.GZ_File, k.line_no, k.text AS line
+FROM vkinds k JOIN normal_files n ON n.GZ_File = k.file_path
+LEFT JOIN vstages s ON s.file_path = k.file_path AND s.line_no = k.line_no
+WHERE k.kind = 'header' OR s.stage = 3"""
+
+FILTER_SINGLE_FILE_SQL = f"""WITH {LINE_CTES}
+SELECT k.line_no, k.text AS line
+FROM vkinds k LEFT JOIN vstages s ON s.file_path = k.file_path AND s.line_no = k.line_no
+WHERE k.file_path = '/data/cohorts/input/Cohort_A/A00000000.g.vcf.gz' AND (k.kind = 'header' OR s.stage = 3)"""
+
+UPSERT_COHORT_DATASET_SQL = """WITH
+cohorts AS (
+  SELECT dir_name AS Cohort, dir_path || '/metadata.tsv' AS metadata_path
+  FROM cohort_dirs WHERE starts_with(dir_name, 'Cohort_') AND has_metadata
+),
+meta_lines AS (
+  SELECT DISTINCT c.Cohort, m.line_no, m.line FROM metadata_lines m JOIN cohorts c ON m.meta_path = c.metadata_path
+),
+meta_header AS (SELECT Cohort, string_split(line, chr(9)) AS header FROM meta_lines WHERE line_no = 0),
+meta AS (
+  SELECT r.Cohort, r.line_no,
+         coalesce(string_split(r.line, chr(9))[len(h.header) + 1 - list_position(list_reverse(h.header), 'SampleID')], '') AS SampleID
+  FROM meta_lines r JOIN meta_header h USING (Cohort) WHERE r.line_no <> 0 AND r.line <> ''
+),
+all_files AS (
+  SELECT cohort_dir AS Cohort, file_path AS GZ_File, file_name, arrived_at < TIMESTAMPTZ '2026-03-01 00:00:00+00' AS early
+  FROM variant_files WHERE ends_with(file_name, '.gz') AND cohort_dir IN (SELECT Cohort FROM cohorts)
+),
+hits AS (
+  SELECT m.Cohort, m.SampleID, f.GZ_File, f.early FROM (SELECT DISTINCT Cohort, SampleID FROM meta) m
+  JOIN all_files f ON f.Cohort = m.Cohort AND starts_with(f.file_name, m.SampleID)
+   AND length(f.file_name) >= length(m.SampleID) + 3
+),
+ids AS (SELECT DISTINCT Cohort, SampleID FROM meta),
+state AS (
+  SELECT i.Cohort, i.SampleID,
+         count(h.GZ_File) FILTER (WHERE h.early) AS n_old, min(h.GZ_File) FILTER (WHERE h.early) AS f_old,
+         count(h.GZ_File) AS n_new, min(h.GZ_File) AS f_new
+  FROM ids i LEFT JOIN hits h ON h.Cohort = i.Cohort AND h.SampleID = i.SampleID
+  GROUP BY i.Cohort, i.SampleID
+),
+vlines AS (SELECT DISTINCT file_path, line_no, line FROM variant_lines),
+vsplit AS (
+  SELECT file_path, line_no, string_split(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, chr(9)) AS f,
+         starts_with(line, '#') AS is_header
+  FROM vlines
+),
+vkeys AS (
+  SELECT file_path, string_split(f[9], ':') AS keys, string_split(f[10], ':') AS vals
+  FROM vsplit WHERE NOT is_header AND len(f) >= 10
+),
+vcalls AS (
+  SELECT file_path,
+    vals[n + 1 - list_position(list_reverse(keys[1:n]), 'GT')] AS GT,
+    vals[n + 1 - list_position(list_reverse(keys[1:n]), 'DP')] AS DP,
+    vals[n + 1 - list_position(list_reverse(keys[1:n]), 'GQ')] AS GQ
+  FROM (SELECT *, least(len(keys), len(vals)) AS n FROM vkeys)
+),
+het AS (
+  SELECT file_path, count(*) AS Het_Count FROM vcalls
+  WHERE GT IN ('0|1', '1|0') AND regexp_full_match(DP, '[0-9]+') AND TRY_CAST(DP AS DOUBLE) > 20
+    AND regexp_full_match(GQ, '[0-9]+') AND TRY_CAST(GQ AS DOUBLE) >= 30
+  GROUP BY file_path
+),
+both_states AS (
+  SELECT s.Cohort, s.SampleID,
+    CASE WHEN n_old = 1 THEN 'NORMAL' WHEN n_old = 0 THEN 'MISSING' ELSE 'MULTIPLE_MATCH' END AS old_Note,
+    CASE WHEN n_new = 1 THEN 'NORMAL' WHEN n_new = 0 THEN 'MISSING' ELSE 'MULTIPLE_MATCH' END AS new_Note,
+    CASE WHEN n_old = 1 THEN coalesce(ho.Het_Count, 0) END AS old_Het_Count,
+    CASE WHEN n_new = 1 THEN coalesce(hn.Het_Count, 0) END AS new_Het_Count
+  FROM state s LEFT JOIN het ho ON ho.file_path = s.f_old LEFT JOIN het hn ON hn.file_path = s.f_new
+)
+SELECT * FROM both_states
+WHERE old_Note IS DISTINCT FROM new_Note OR old_Het_Count IS DISTINCT FROM new_Het_Count"""

@@ -55,6 +55,15 @@ PAIRS = {
     "het_sites_per_megabase": sites.HET_SITES_PER_MEGABASE_SQL,
     "recurrent_het_sites": sites.RECURRENT_HET_SITES_SQL,
     "sample_het_sites": sites.SAMPLE_HET_SITES_SQL,
+    "resume_pending_files": dataset.RESUME_PENDING_FILES_SQL,
+    "log_consistency_check": dataset.LOG_CONSISTENCY_CHECK_SQL,
+    "filtered_variant_lines": dataset.FILTERED_VARIANT_LINES_SQL,
+    "filter_single_file": dataset.FILTER_SINGLE_FILE_SQL,
+    "upsert_cohort_dataset": dataset.UPSERT_COHORT_DATASET_SQL,
+    "metadata_header_profile": cohorts.METADATA_HEADER_PROFILE_SQL,
+    "metadata_missingness": metadata.METADATA_MISSINGNESS_SQL,
+    "format_key_profile": variants.FORMAT_KEY_PROFILE_SQL,
+    "depth_quality_histogram": variants.DEPTH_QUALITY_HISTOGRAM_SQL,
 }
 
 
