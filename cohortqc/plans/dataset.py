@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
-from cohortqc.operators.matching import MATCH_CTES, normal_files, settled_matches
+from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files, settled_matches
+from cohortqc.runtime import settle
 from cohortqc.operators.runlog import latest_log_per_file
 from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered_lines_of
 from cohortqc.sources.tables import InputTables
@@ -97,7 +98,7 @@ def cohort_funnel_totals(t: InputTables) -> DataFrame:
     )
 
 
-def _typed_dataset(rows: DataFrame) -> DataFrame:
+def _typed_dataset(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(
         null_if_missing(F.col("SampleID")).alias("SampleID"),
         decimal_or_null(null_if_missing(F.col("Age"))).alias("Age"),
@@ -105,6 +106,7 @@ def _typed_dataset(rows: DataFrame) -> DataFrame:
         decimal_or_null(null_if_missing(F.col("IQ"))).alias("IQ"),
         "Cohort",
         F.col("Het_Count").cast("bigint").alias("Het_Count"),
+        *extra,
     )
 
 
@@ -216,23 +218,35 @@ def empty_variant_files(t: InputTables) -> DataFrame:
     )
 
 
-def upsert_changes(t: InputTables, cutoff) -> DataFrame:
-    """Samples whose status or count changes when files that arrived at or after ``cutoff`` are added.
+def _before(t: InputTables, cutoff) -> InputTables:
+    return t.replace(variant_files=t.variant_files.filter(F.col("arrived_at") < F.lit(cutoff).cast("timestamp")))
+
+
+def upsert_states(t: InputTables, cutoff) -> DataFrame:
+    """Per distinct ``(Cohort, SampleID)`` (raw ID, '' when empty): status and count before and after.
 
-    One row per distinct ``(Cohort, SampleID)`` (raw ID, '' when empty), with the
-    status and count of the dataset built before the cutoff and after it.
+    "Before" lists only files that arrived before ``cutoff``. A file's count
+    does not depend on when it arrived, so the lines are counted once, for the
+    files NORMAL in either state.
     """
-    before = t.replace(variant_files=t.variant_files.filter(F.col("arrived_at") < F.lit(cutoff).cast("timestamp")))
+    old_m = settle(match_facts(_before(t, cutoff)))
+    new_m = settled_matches(t)
+    files = normal_files(old_m).unionByName(normal_files(new_m)).distinct()
+    counts = file_counts(t.variant_lines, files, ("Het_Count",)).select("GZ_File", "Het_Count")
 
-    def state(tt: InputTables, tag: str) -> DataFrame:
-        r = matched_het_counts(tt)
+    def state(m: DataFrame, tag: str) -> DataFrame:
+        r = m.join(counts, "GZ_File", "left")
         return r.select(
             "Cohort", F.col("id").alias("SampleID"),
             F.col("Note").alias(tag + "_Note"), F.col("Het_Count").cast("bigint").alias(tag + "_Het_Count"),
         ).distinct()
 
-    old, new = state(before, "old"), state(t, "new")
-    j = old.join(new, ["Cohort", "SampleID"])
+    return state(old_m, "old").join(state(new_m, "new"), ["Cohort", "SampleID"])
+
+
+def upsert_changes(t: InputTables, cutoff) -> DataFrame:
+    """Samples whose status or count changes when files arriving at or after ``cutoff`` are added."""
+    j = upsert_states(t, cutoff)
     changed = ~F.col("old_Note").eqNullSafe(F.col("new_Note")) | ~F.col("old_Het_Count").eqNullSafe(F.col("new_Het_Count"))
     return j.filter(changed).select("Cohort", "SampleID", "old_Note", "new_Note", "old_Het_Count", "new_Het_Count")
 
