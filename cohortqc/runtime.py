@@ -41,14 +41,18 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def settle(df):
-    """Materialise ``df`` in the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the checkpoint folder and continue from the written copy.
 
     Used for the small tables many branches of a plan reuse (matches, file
-    lists): they are computed once, their lineage is cut, and a lost executor
-    re-reads them instead of recomputing them.
+    lists): they are computed once, their lineage is cut, a lost executor
+    re-reads them instead of recomputing them, and the planner sees their real
+    size. (A reliable ``checkpoint()`` of an unpersisted Dataset would compute
+    it twice: once for the eager count and once to write it.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "settled")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
