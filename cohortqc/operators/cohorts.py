@@ -70,6 +70,8 @@ def bound_metadata(t: InputTables, check: bool = True) -> DataFrame:
     if check:
         headers = require_sample_id(headers)
     rows = lines.filter((F.col("line_no") != 0) & (F.col("line") != ""))
+    # One header per cohort: adaptive execution measures the header stage and
+    # broadcasts it, so the rows are not grouped by cohort for the join.
     rows = rows.join(headers, "Cohort").withColumn("fields", F.split("line", "\t", -1))
     values = [
         F.when(_column_index(F.col("header"), name) > 0,

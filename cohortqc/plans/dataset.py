@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
 from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files, settled_matches
-from cohortqc.runtime import settle
+from cohortqc.runtime import join_small, settle
 from cohortqc.operators.runlog import latest_log_per_file
 from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered_lines_of
 from cohortqc.sources.tables import InputTables
@@ -41,11 +41,21 @@ def _normal_counts(t: InputTables, m: DataFrame, measures) -> DataFrame:
     return file_counts(t.variant_lines, normal_files(m), measures)
 
 
+def _with_counts(m: DataFrame, counts: DataFrame) -> DataFrame:
+    """Matched rows with their file's counts (rows without a NORMAL file get nulls).
+
+    The per-file counts are written once and broadcast after a size check:
+    rows without a file share the null key, and a shuffle join would send all
+    of them to one task.
+    """
+    return join_small(m, counts, "GZ_File", "left")
+
+
 def manifest(t: InputTables) -> DataFrame:
     """Stage one with row positions kept: the eight manifest columns plus ``line_no``."""
     m = settled_matches(t)
     counts = _normal_counts(t, m, ("n_lines",)).select("GZ_File", F.col("n_lines").alias("Line_Count"))
-    j = m.join(counts, "GZ_File", "left")
+    j = _with_counts(m, counts)
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("SampleID", "Age", "Ancestry", "IQ")]
     return j.select(
         *text, "Cohort",
@@ -114,7 +124,7 @@ def matched_het_counts(t: InputTables) -> DataFrame:
     """Raw matched rows with ``Het_Count`` of their NORMAL file (null otherwise)."""
     m = settled_matches(t)
     counts = _normal_counts(t, m, ("Het_Count",)).select("GZ_File", "Het_Count")
-    return m.join(counts, "GZ_File", "left")
+    return _with_counts(m, counts)
 
 
 def cohort_het_counts(t: InputTables) -> DataFrame:
@@ -126,7 +136,7 @@ def sample_progressive_counts(t: InputTables) -> DataFrame:
     """The twelve-column progressive table computed from the lines, one row per metadata row."""
     m = settled_matches(t)
     counts = _normal_counts(t, m, FUNNEL_COUNTS).drop("Cohort")
-    j = m.join(counts, "GZ_File", "left")
+    j = _with_counts(m, counts)
     name = base_name(F.col("GZ_File"))
     return j.select(
         *[null_if_missing(F.col(c)).alias(c) for c in ("SampleID", "Age", "Ancestry", "IQ")],
@@ -143,7 +153,7 @@ def merge_with_log(manifest_rows: DataFrame, run_log: DataFrame) -> DataFrame:
     gz = null_if_missing(F.col("GZ_File"))
     rows = manifest_rows.select(*text, F.when(gz.isNotNull(), base_name(gz)).alias("GZ_File"))
     log = latest_log_per_file(run_log).drop("line_no")
-    return rows.join(log, "GZ_File", "left").select(
+    return join_small(rows, log, "GZ_File", "left").select(
         "SampleID", "Age", "Ancestry", "IQ", "Cohort", "GZ_File", "Filtered_GZ_File", *FUNNEL_COUNTS
     )
 
@@ -178,7 +188,7 @@ def resume_pending_files(t: InputTables) -> DataFrame:
     done = latest_log_per_file(t.run_log).filter(F.col("Het_Count").isNotNull()).select(
         F.col("GZ_File").alias("name")
     )
-    return files.join(done, "name", "left_anti").select("Cohort", "GZ_File")
+    return join_small(files, done, "name", "left_anti").select("Cohort", "GZ_File")
 
 
 def log_consistency_check(t: InputTables) -> DataFrame:
@@ -234,8 +244,10 @@ def upsert_states(t: InputTables, cutoff) -> DataFrame:
     files = normal_files(old_m).unionByName(normal_files(new_m)).distinct()
     counts = file_counts(t.variant_lines, files, ("Het_Count",)).select("GZ_File", "Het_Count")
 
+    counts = settle(counts)
+
     def state(m: DataFrame, tag: str) -> DataFrame:
-        r = m.join(counts, "GZ_File", "left")
+        r = _with_counts(m, counts)
         return r.select(
             "Cohort", F.col("id").alias("SampleID"),
             F.col("Note").alias(tag + "_Note"), F.col("Het_Count").cast("bigint").alias(tag + "_Het_Count"),
