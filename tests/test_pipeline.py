@@ -79,3 +79,32 @@ def test_required_columns(spark):
     df = spark.createDataFrame([("a", "1")], "SampleID string, Age string")
     with pytest.raises(dataset.MissingColumnsError, match="Ancestry"):
         dataset.export_dataset(df)
+
+
+def test_single_file_and_standalone_merge(spark, out_dir):
+    spec = {"Cohort_A": {"metadata": ["SampleID", "s1", "s2"],
+                         "files": {"s1.gvcf.gz": ["##h", HET, record("GT:DP:GQ", "0/1:30:40"), HET + "\r"],
+                                   "s2.gvcf.gz": ["##h"]}}}
+    t = make_tables(spark, spec)
+    with pytest.raises(FileNotFoundError):
+        pipeline.filter_one_file(t, "/in/Cohort_A/nope.gvcf.gz", out_dir)
+    with pytest.raises(FileNotFoundError):
+        pipeline.merge_outputs(spark, out_dir)  # no manifest yet
+    counts = pipeline.filter_one_file(t, "/in/Cohort_A/s1.gvcf.gz", out_dir)
+    # N_Records, GT_Missing, After_GT_Het, After_DP, After_GQ, Het_Count; the unphased 0/1 fails.
+    assert rows(counts) == [("s1.gvcf.gz", "s1.gvcf.het_dp20_gq30.gz", 3, 0, 2, 2, 2, 2)]
+    part_dir = f"{out_dir}/filtered_gvcf/Cohort=Cohort_A/Filtered_GZ_File=s1.gvcf.het_dp20_gq30.gz"
+    assert _gz_lines(part_dir) == ["##h", HET, HET]
+    writers.write_manifest(dataset.manifest(t), out_dir)
+    merged = {r.SampleID: r.Het_Count for r in pipeline.merge_outputs(spark, out_dir).collect()}
+    assert merged == {"s1": 2, "s2": None}
+
+
+def test_write_by_cohort(spark, data_dir, out_dir):
+    from cohortqc import queries as q
+    calls = q.genotype_calls(spark, f"{data_dir}/sf0.001")
+    from pyspark.sql import functions as F
+    writers.write_by_cohort(calls, f"{out_dir}/calls", F.substring_index(F.substring_index("file_path", "/", -2), "/", 1))
+    back = spark.read.parquet(f"{out_dir}/calls")
+    assert back.count() == calls.count()
+    assert {r.cohort_dir for r in back.select("cohort_dir").distinct().collect()} >= {"Cohort_A", "Cohort_B"}
