@@ -41,16 +41,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a variant-line table stored in fewer files than there are task slots.
+    """Spread a variant-line table whose scan has fewer splits than there are task slots.
 
     Parquet splits at row-group boundaries, so a small table written as one
     file with one row group is scanned by a single task. Such a table is
     hash-partitioned on ``(file_path, line_no)`` -- the key every line-level
     aggregation groups on first, so Spark reuses this partitioning instead of
-    shuffling again. A large table, stored in many files, is left as scanned.
+    shuffling again. A large table scans as many splits and is left as it is;
+    the split count comes from planning alone (no job, no file list pulled).
     """
     slots = lines.sparkSession.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) >= slots:
+    if lines.rdd.getNumPartitions() >= slots:
         return lines
     return lines.repartition(slots, "file_path", "line_no")
 

@@ -24,8 +24,10 @@ def test_line_count_scan_prunes_the_line_text(spark, data_dir):
     assert "ReadSchema: struct<file_path:string,line_no:bigint>" in plan
 
 
-def test_matched_lines_are_filtered_by_a_broadcast_file_list(spark, data_dir):
-    plan = _plan(q.cohort_het_counts(spark, f"{data_dir}/sf0.001"))
+def test_listed_lines_are_filtered_by_a_broadcast_file_list(spark, data_dir):
+    # The flagship writes its per-file counts before the final join; this query
+    # keeps the line scan and its file filter in one plan.
+    plan = _plan(q.progressive_counts(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin LeftSemi" in plan
 
 
