@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
 from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files, settled_matches
-from cohortqc.runtime import join_small, settle
+from cohortqc.runtime import settle
 from cohortqc.operators.runlog import latest_log_per_file
 from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered_lines_of
 from cohortqc.sources.tables import InputTables
@@ -44,11 +44,12 @@ def _normal_counts(t: InputTables, m: DataFrame, measures) -> DataFrame:
 def _with_counts(m: DataFrame, counts: DataFrame) -> DataFrame:
     """Matched rows with their file's counts (rows without a NORMAL file get nulls).
 
-    The per-file counts are written once and broadcast after a size check:
-    rows without a file share the null key, and a shuffle join would send all
-    of them to one task.
+    Both sides are metadata-scale (a row per sample, a row per file). Adaptive
+    execution measures the counts stage and broadcasts it when small; when it
+    is not, its skew-join handling splits the partition holding the rows
+    without a file (they share the null key).
     """
-    return join_small(m, counts, "GZ_File", "left")
+    return m.join(counts, "GZ_File", "left")
 
 
 def manifest(t: InputTables) -> DataFrame:
@@ -153,7 +154,7 @@ def merge_with_log(manifest_rows: DataFrame, run_log: DataFrame) -> DataFrame:
     gz = null_if_missing(F.col("GZ_File"))
     rows = manifest_rows.select(*text, F.when(gz.isNotNull(), base_name(gz)).alias("GZ_File"))
     log = latest_log_per_file(run_log).drop("line_no")
-    return join_small(rows, log, "GZ_File", "left").select(
+    return rows.join(log, "GZ_File", "left").select(
         "SampleID", "Age", "Ancestry", "IQ", "Cohort", "GZ_File", "Filtered_GZ_File", *FUNNEL_COUNTS
     )
 
@@ -188,7 +189,7 @@ def resume_pending_files(t: InputTables) -> DataFrame:
     done = latest_log_per_file(t.run_log).filter(F.col("Het_Count").isNotNull()).select(
         F.col("GZ_File").alias("name")
     )
-    return join_small(files, done, "name", "left_anti").select("Cohort", "GZ_File")
+    return files.join(done, "name", "left_anti").select("Cohort", "GZ_File")
 
 
 def log_consistency_check(t: InputTables) -> DataFrame:
