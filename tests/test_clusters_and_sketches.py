@@ -81,3 +81,23 @@ def test_report_sections(spark):
     assert overview == {"total_rows": 2.0, "total_columns": 6.0, "unique_sample_ids": 2.0, "n_cohorts": 1.0}
     scatter = rows(rep.filter("section = 'scatter'").select("variable", "statistic", "value"))
     assert scatter == [("Age", "30.0", 1.0), ("Age", "40.0", 0.0), ("IQ", "100.0", 1.0), ("IQ", "110.0", 0.0)]
+
+
+def test_approx_quantiles_on_real_dataset(spark, data_dir):
+    from cohortqc import queries as q
+
+    root = f"{data_dir}/sf0.01"
+    got = {(r.Cohort, r.variable): r for r in q.approx_cohort_quantiles(spark, root).collect()}
+    values = {}
+    for r in report.measure_values(q.cohort_het_counts(spark, root)).collect():
+        values.setdefault((r.Cohort, r.variable), []).append(r.value)
+    assert got.keys() == values.keys()
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        r = got[key]
+        assert r.n == n
+        for p, v in zip((0.05, 0.25, 0.5, 0.75, 0.95), (r.p05, r.p25, r.p50, r.p75, r.p95)):
+            # v must be a value of the group whose rank (from 1) is within max(0.01 n, 1) of p n.
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= max(0.01 * n, 1)
