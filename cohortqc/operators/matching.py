@@ -41,6 +41,27 @@ def prefix_hits(ids: DataFrame, files: DataFrame, fold_case: bool = False) -> Da
     return cuts.join(keys, ["Cohort", "L", "prefix"]).drop("prefix", "L")
 
 
+def prefix_hit_counts(ids: DataFrame, files: DataFrame) -> DataFrame:
+    """Per ``(Cohort, id)``: how many files it hits and the smallest hit path.
+
+    Files are grouped per cohort, ID length and name prefix *before* the join,
+    so each ID meets exactly one pre-aggregated group: no (ID, file) pair is
+    formed, and an ID that hits every file (the empty ID) costs one row.
+    """
+    keys = ids.select("Cohort", "id").distinct().withColumn("L", F.length("id"))
+    lengths = keys.select("Cohort", "L").distinct()
+    groups = (
+        files.join(lengths, "Cohort")
+        .filter(F.length("file_name") >= F.col("L") + 3)
+        .withColumn("prefix", F.col("file_name").substr(F.lit(1), F.col("L")))
+        .groupBy("Cohort", "L", "prefix")
+        .agg(F.count("*").alias("n_hits"), F.min("GZ_File").alias("first_hit"))
+    )
+    return keys.join(groups, (keys.Cohort == groups.Cohort) & (keys.L == groups.L) & (keys.id == groups.prefix)).select(
+        keys.Cohort, keys.id, groups.n_hits, groups.first_hit
+    )
+
+
 def _metadata_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.coalesce("SampleID", F.lit("")))
 
@@ -49,11 +70,7 @@ def match_facts(t: InputTables) -> DataFrame:
     """Metadata rows with their match: raw values, ``id`` ('' for null), n_hits, first_hit, Note, GZ_File."""
     rows = _metadata_ids(bound_metadata(t))
     files = cohort_files(t).select("Cohort", "GZ_File", "file_name")
-    per_id = (
-        prefix_hits(rows.select("Cohort", "id"), files)
-        .groupBy("Cohort", "id")
-        .agg(F.count("*").alias("n_hits"), F.min("GZ_File").alias("first_hit"))
-    )
+    per_id = prefix_hit_counts(rows.select("Cohort", "id"), files)
     m = rows.join(per_id, ["Cohort", "id"], "left").withColumn(
         "n_hits", F.coalesce("n_hits", F.lit(0)).cast("bigint")
     )
