@@ -5,8 +5,8 @@ Components come from min-label propagation as DataFrame joins and aggregates:
 each file takes the smallest label of its samples, each sample the smallest
 label of its files, until no label changes. Labels start as the SampleIDs, so a
 component's final label is its smallest SampleID. Each round's labels are
-checkpointed to the session's checkpoint folder so the plan does not grow with
-the number of rounds, and a lost executor recomputes one round at most.
+written to the session's checkpoint folder and read back, so the plan does not
+grow with the number of rounds and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -16,21 +16,20 @@ from pyspark.sql import functions as F
 
 from cohortqc.operators.cohorts import bound_metadata, cohort_files
 from cohortqc.operators.matching import prefix_hits
-from cohortqc.runtime import checkpoint_dir
+from cohortqc.runtime import settle
 from cohortqc.sources.tables import InputTables
 
 
 def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest reachable ``id`` for each ``(Cohort, id)`` of a bipartite ``Cohort, id, node`` edge list."""
-    checkpoint_dir(edges.sparkSession)
-    labels = edges.select("Cohort", "id").distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = settle(edges.select("Cohort", "id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         node_label = edges.join(labels, ["Cohort", "id"]).groupBy("Cohort", "node").agg(
             F.min("label").alias("label")
         )
-        new = edges.join(node_label, ["Cohort", "node"]).groupBy("Cohort", "id").agg(
+        new = settle(edges.join(node_label, ["Cohort", "node"]).groupBy("Cohort", "id").agg(
             F.min("label").alias("label")
-        ).checkpoint()
+        ))
         changed = (
             new.alias("n").join(labels.alias("o"), ["Cohort", "id"])
             .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
@@ -47,7 +46,7 @@ def match_ambiguity_groups(t: InputTables) -> DataFrame:
         F.col("id").isNotNull() & (F.col("id") != "")
     )
     files = cohort_files(t).select("Cohort", "GZ_File", "file_name")
-    edges = prefix_hits(ids, files).select("Cohort", "id", F.col("GZ_File").alias("node")).distinct()
+    edges = settle(prefix_hits(ids, files).select("Cohort", "id", F.col("GZ_File").alias("node")).distinct())
     labels = connected_labels(edges)
     sizes = labels.groupBy("Cohort", "label").agg(F.count("*").alias("n_samples"))
     nfiles = (
