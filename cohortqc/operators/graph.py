@@ -1,12 +1,8 @@
 """Clusters of samples and files linked by name-prefix matches (connected components).
 
-The graph per cohort is bipartite: a SampleID links to every file it hits.
-Components come from min-label propagation as DataFrame joins and aggregates:
-each file takes the smallest label of its samples, each sample the smallest
-label of its files, until no label changes. Labels start as the SampleIDs, so a
-component's final label is its smallest SampleID. Each round's labels are
-written to the session's checkpoint folder and read back, so the plan does not
-grow with the number of rounds and a lost executor recomputes one round at most.
+All SampleIDs that hit one file are prefixes of its name, so the smallest of them is a prefix
+of the others and hits every file that they hit. Each file's smallest SampleID is therefore
+that of its whole cluster, and no search through the graph is needed.
 """
 
 from __future__ import annotations
@@ -16,45 +12,17 @@ from pyspark.sql import functions as F
 
 from cohortqc.operators.cohorts import bound_metadata, cohort_files
 from cohortqc.operators.matching import prefix_hits
-from cohortqc.runtime import settle
 from cohortqc.sources.tables import InputTables
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable ``id`` for each ``(Cohort, id)`` of a bipartite ``Cohort, id, node`` edge list."""
-    labels = settle(edges.select("Cohort", "id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, ["Cohort", "id"]).groupBy("Cohort", "node").agg(
-            F.min("label").alias("label")
-        )
-        new = settle(edges.join(node_label, ["Cohort", "node"]).groupBy("Cohort", "id").agg(
-            F.min("label").alias("label")
-        ))
-        changed = (
-            new.alias("n").join(labels.alias("o"), ["Cohort", "id"])
-            .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def match_ambiguity_groups(t: InputTables) -> DataFrame:
     """SampleIDs in clusters with two or more IDs: group_id (smallest ID), n_samples, n_files."""
-    ids = bound_metadata(t).select("Cohort", F.col("SampleID").alias("id")).filter(
-        F.col("id").isNotNull() & (F.col("id") != "")
-    )
+    ids = bound_metadata(t).select("Cohort", F.col("SampleID").alias("id")).filter(F.col("id") != "").distinct()
     files = cohort_files(t).select("Cohort", "GZ_File", "file_name")
-    edges = settle(prefix_hits(ids, files).select("Cohort", "id", F.col("GZ_File").alias("node")).distinct())
-    labels = connected_labels(edges)
-    sizes = labels.groupBy("Cohort", "label").agg(F.count("*").alias("n_samples"))
-    nfiles = (
-        edges.join(labels, ["Cohort", "id"]).select("Cohort", "label", "node").distinct()
-        .groupBy("Cohort", "label").agg(F.count("*").alias("n_files"))
-    )
-    return (
-        labels.join(sizes, ["Cohort", "label"]).join(nfiles, ["Cohort", "label"])
-        .filter(F.col("n_samples") >= 2)
-        .select("Cohort", F.col("id").alias("SampleID"), F.col("label").alias("group_id"), "n_samples", "n_files")
-    )
+    hits = prefix_hits(ids, files).select("Cohort", "id", "GZ_File").distinct()
+    clusters = hits.groupBy("Cohort", "GZ_File").agg(F.min("id").alias("group_id"))
+    samples = hits.join(clusters, ["Cohort", "GZ_File"]).select("Cohort", F.col("id").alias("SampleID"), "group_id").distinct()
+    n_samples = samples.groupBy("Cohort", "group_id").agg(F.count("*").alias("n_samples")).filter("n_samples >= 2")
+    n_files = clusters.groupBy("Cohort", "group_id").agg(F.count("*").alias("n_files"))
+    return samples.join(n_samples, ["Cohort", "group_id"]).join(n_files, ["Cohort", "group_id"]).select(
+        "Cohort", "SampleID", "group_id", "n_samples", "n_files")

@@ -57,14 +57,6 @@ def metadata_quarantine(t: InputTables) -> DataFrame:
     )
 
 
-def clean_metadata(t: InputTables) -> DataFrame:
-    """Rows that pass every quarantine check, kept for the run."""
-    bad = metadata_quarantine(t).select("Cohort", "line_no")
-    return bound_metadata(t).join(bad, ["Cohort", "line_no"], "left_anti").select(
-        "Cohort", "line_no", *METADATA_COLUMNS
-    )
-
-
 def metadata_missingness(t: InputTables) -> DataFrame:
     """Per cohort and metadata column: rows, missing values and (Age, IQ) non-numeric values."""
     ty = typed_metadata(t)

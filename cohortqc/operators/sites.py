@@ -21,7 +21,7 @@ from cohortqc.plans.dataset import STAGE_CTES
 def passing_calls(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Passing records of ``files`` (``Cohort, GZ_File``), tagged with their cohort."""
     f = files.select("Cohort", F.col("GZ_File").alias("file_path")).distinct()
-    return passing_records(join_small(lines, f, "file_path"))
+    return join_small(passing_records(lines), f, "file_path")
 
 
 def chrom_het_counts(calls: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ narrow map over lines followed by aggregation:
 * per-file counts are a second aggregation whose map-side partial aggregate
   collapses each task's lines to one row per file before the shuffle.
 
-Work restricted to a set of files (matched files only) is a left-semi join of
-the lines to that small file list, planned as a broadcast by Spark when the list
-is under the broadcast threshold, so unmatched files are never parsed.
+Work on a set of files (matched files only) joins the file list after lines have
+been reduced to counts or kept records, so line text is never shuffled, whichever
+join Spark picks.
 """
 
 from __future__ import annotations
@@ -55,18 +55,6 @@ def with_calls(parsed: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_files(lines: DataFrame, files: DataFrame, n_files: int | None = None) -> DataFrame:
-    """Lines of the given files only (``files`` has ``GZ_File``).
-
-    The file list is small next to the lines: it is broadcast after a size
-    check (``n_files`` when the caller knows it), so the lines are filtered
-    where they are scanned, never shuffled by file (which would put a deep
-    sample's lines into one task).
-    """
-    keep = files.select(F.col("GZ_File").alias("file_path")).distinct()
-    return join_small(lines, keep, "file_path", "left_semi", rows=n_files)
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``.
 
@@ -95,7 +83,7 @@ def record_calls(lines: DataFrame) -> DataFrame:
 
 def genotype_calls(lines: DataFrame) -> DataFrame:
     """One typed row per record: site, raw GT/DP/GQ and their integer values."""
-    c = record_calls(distinct_lines(lines))
+    c = record_calls(lines)
     f = F.col("fields")
     extra = [x for x in lines.columns if x not in ("file_path", "line_no", "line")]
     return c.select(
@@ -107,7 +95,22 @@ def genotype_calls(lines: DataFrame) -> DataFrame:
         "GT", "DP", "GQ",
         digits_as_bigint(F.col("DP")).alias("DP_value"),
         digits_as_bigint(F.col("GQ")).alias("GQ_value"),
-    )
+    ).distinct()
+
+
+def depth_quality_histogram(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per cohort of ``files`` (``Cohort, file_path``): records by depth and by quality, in bins of ten.
+
+    Values of 100 and more share bin 100; records without a whole number go to bin null.
+    """
+    calls = record_calls(lines).select(
+        "file_path", "line_no", digits_as_bigint(F.col("DP")).alias("DP"), digits_as_bigint(F.col("GQ")).alias("GQ")
+    ).distinct()
+    v = F.col("v")
+    bin_ = F.when(v >= 100, F.lit(100)).when(v.isNotNull(), F.floor(v / 10) * 10).cast("bigint")
+    per_file = calls.unpivot(["file_path"], ["DP", "GQ"], "metric", "v").groupBy(
+        "file_path", "metric", bin_.alias("bin")).agg(F.count("*").alias("n"))
+    return per_file.join(files, "file_path").groupBy("Cohort", "metric", "bin").agg(F.sum("n").alias("n_records"))
 
 
 def record_filter_stage(lines: DataFrame) -> DataFrame:
@@ -192,10 +195,10 @@ FUNNEL = ("N_Records", "GT_Missing", "After_GT_Het", "After_DP", "After_GQ", "He
 def file_counts(lines: DataFrame, files: DataFrame, measures=FUNNEL) -> DataFrame:
     """``files`` (with ``GZ_File``) plus per-file counts; a file with no lines gets zeros.
 
-    Only the listed files' lines are parsed.
+    Lines are counted per file first, and the counts joined.
     """
     files = settle(files)
-    stats = file_line_stats(restrict_to_files(lines, files, files.count())).select(
+    stats = file_line_stats(lines).select(
         F.col("file_path").alias("GZ_File"), *measures
     )
     out = files.join(stats, "GZ_File", "left")
@@ -236,7 +239,7 @@ def filtered_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("GZ_File").alias("file_path"), "Cohort",
         filtered_name(base_name(F.col("GZ_File"))).alias("Filtered_GZ_File"),
     ).distinct()
-    kept = kept_lines(join_small(lines, named, "file_path"))
+    kept = join_small(kept_lines(lines), named, "file_path")
     return kept.select("Cohort", "Filtered_GZ_File", F.col("file_path").alias("GZ_File"), "line_no", "line")
 
 
@@ -345,5 +348,5 @@ vals AS (
   SELECT f.Cohort, 'GQ', CASE WHEN regexp_full_match(s.GQ, '[0-9]+') THEN TRY_CAST(s.GQ AS BIGINT) END
   FROM vstages s JOIN files f ON f.GZ_File = s.file_path
 )
-SELECT Cohort, metric, CAST(least(floor(v / 10) * 10, 100) AS BIGINT) AS bin, count(*) AS n_records
+SELECT Cohort, metric, CASE WHEN v >= 100 THEN 100 ELSE CAST(floor(v / 10) * 10 AS BIGINT) END AS bin, count(*) AS n_records
 FROM vals GROUP BY ALL"""

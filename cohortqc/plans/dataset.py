@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cohortqc.config import DATASET_COLUMNS, FUNNEL_COUNTS, MISSING_TOKENS, NORMAL
+from cohortqc.config import FUNNEL_COUNTS, MISSING_TOKENS, NORMAL, PROGRESSIVE_COLUMNS
 from cohortqc.functions.text import base_name, decimal_or_null, filtered_name, null_if_missing
 from cohortqc.operators.matching import MATCH_CTES, match_facts, normal_files, settled_matches
 from cohortqc.runtime import settle
@@ -26,14 +27,23 @@ from cohortqc.operators.variants import FUNNEL, LINE_CTES, file_counts, filtered
 from cohortqc.sources.tables import InputTables
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns a stage requires."""
+class SchemaMismatch(ValueError):
+    """A stage's input differs from the columns and types that it reads."""
 
 
-def require_columns(df: DataFrame, required, what: str = "table") -> None:
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"{what}: missing required columns: {missing}")
+def expect_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
+    """``df`` with the expected columns only; fails, naming all differences, if one is absent or of another type."""
+    actual = {f.name: f.dataType for f in df.schema}
+    wrong = [f"{f.name} is {actual[f.name].simpleString() if f.name in actual else 'absent'}, not {f.dataType.simpleString()}"
+             for f in expected if actual.get(f.name) != f.dataType]
+    if wrong:
+        raise SchemaMismatch("; ".join(wrong))
+    return df.select(*expected.names)
+
+
+PROGRESSIVE_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c in FUNNEL_COUNTS else T.StringType()) for c in PROGRESSIVE_COLUMNS]
+)
 
 
 def _normal_counts(t: InputTables, m: DataFrame, measures) -> DataFrame:
@@ -152,13 +162,26 @@ def merge_with_log(manifest_rows: DataFrame, run_log: DataFrame) -> DataFrame:
     """Stage three: manifest rows (text) joined to the log's newest counts per file base name."""
     text = [null_if_missing(F.col(c)).alias(c) for c in ("SampleID", "Age", "Ancestry", "IQ", "Cohort")]
     gz = null_if_missing(F.col("GZ_File"))
-    rows = manifest_rows.select(*text, F.when(gz.isNotNull(), base_name(gz)).alias("GZ_File"))
+    # A manifest that names filtered outputs itself keeps its names.
+    own = null_if_missing(F.col("Filtered_GZ_File")) if "Filtered_GZ_File" in manifest_rows.columns else F.lit(None).cast("string")
+    rows = manifest_rows.select(*text, F.when(gz.isNotNull(), base_name(gz)).alias("GZ_File"), own.alias("own_name"))
     log = latest_log_per_file(run_log).drop("line_no")
     return rows.join(log, "GZ_File", "left").select(
-        "SampleID", "Age", "Ancestry", "IQ", "Cohort", "GZ_File", "Filtered_GZ_File", *FUNNEL_COUNTS
+        "SampleID", "Age", "Ancestry", "IQ", "Cohort", "GZ_File",
+        F.coalesce("own_name", "Filtered_GZ_File").alias("Filtered_GZ_File"), *FUNNEL_COUNTS
     )
 
 
+def merge_with_counts(manifest_rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Manifest rows joined to the counts of their own file (``GZ_File`` a full path on both sides)."""
+    text = [null_if_missing(F.col(c)).alias(c) for c in ("SampleID", "Age", "Ancestry", "IQ", "Cohort")]
+    rows = manifest_rows.select(*text, F.when(F.col("GZ_File") != "", F.col("GZ_File")).alias("GZ_File"))
+    name = base_name(F.col("GZ_File"))
+    return rows.join(counts.select("GZ_File", *FUNNEL_COUNTS), "GZ_File", "left").select(
+        "SampleID", "Age", "Ancestry", "IQ", "Cohort", name.alias("GZ_File"),
+        F.when(F.col("GZ_File").isNotNull(), filtered_name(name)).alias("Filtered_GZ_File"), *FUNNEL_COUNTS)
+
+
 def merge_progressive_counts(t: InputTables) -> DataFrame:
     """The twelve-column progressive counts table from the manifest and the run log."""
     if t.run_log is None:
@@ -168,8 +191,7 @@ def merge_progressive_counts(t: InputTables) -> DataFrame:
 
 def export_dataset(progressive: DataFrame) -> DataFrame:
     """Stage four: the six dataset columns, Age and IQ as finite doubles."""
-    require_columns(progressive, DATASET_COLUMNS, "progressive counts")
-    return progressive.select(
+    return expect_schema(progressive, PROGRESSIVE_SCHEMA).select(
         "SampleID",
         decimal_or_null(F.col("Age")).alias("Age"),
         "Ancestry",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortqc.config import DATASET_COLUMNS
 from cohortqc.plans.dataset import _typed_dataset, matched_het_counts, upsert_changes
 from cohortqc.runtime import join_small
+from cohortqc.sinks.writers import write_by_cohort
 from cohortqc.sources.tables import InputTables
 
 KEY = ["Cohort", "sample_key"]
@@ -31,8 +32,7 @@ def keyed_dataset(t: InputTables) -> DataFrame:
 
 def write_base(dataset: DataFrame, path: str) -> None:
     """Write the first build of the keyed dataset."""
-    (dataset.withColumn("cohort_dir", F.col("Cohort")).repartition("cohort_dir")
-     .write.mode("overwrite").partitionBy("cohort_dir").parquet(f"{path}/base"))
+    write_by_cohort(dataset, f"{path}/base")
 
 
 def merge_changes(t: InputTables, cutoff, path: str, version: int) -> int:

@@ -1,8 +1,9 @@
 """Ready-made queries: each takes a session and the folder holding the input tables.
 
 Each function reads the tables it needs from ``root`` (see
-:mod:`cohortqc.sources.tables`) and returns a lazy DataFrame; nothing runs until
-the caller acts on it. Queries that must write (round trips, streams, the
+:mod:`cohortqc.sources.tables`) and returns a DataFrame. Building it may already run
+small jobs: match tables and per-file counts that several branches reuse are written
+once under the checkpoint folder. Queries that must write (round trips, streams, the
 filtered files) write under the session's checkpoint folder.
 """
 
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortqc.functions.rows import rows_where
 from cohortqc.operators import cohorts, graph, matching, metadata, report, runlog, sites, variants
-from cohortqc.plans import dataset
-from cohortqc.runtime import join_small, scratch_path
+from cohortqc.plans import dataset, pipeline, quarantine
+from cohortqc.runtime import scratch_path
 from cohortqc.sinks import writers
-from cohortqc.sources.tables import load_tables, read_table, spread_lines
+from cohortqc.sources.tables import load_tables, read_table
 
 # The deep sample used by the single-file entry point.
 DEEP_SAMPLE_FILE = "/data/cohorts/input/Cohort_A/A00000000.g.vcf.gz"
@@ -29,7 +30,7 @@ def _t(spark: SparkSession, root: str):
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_lines(read_table(spark, root, "variant_lines"))
+    return read_table(spark, root, "variant_lines")
 
 
 # Sources and listings
@@ -139,11 +140,11 @@ def genotype_class_counts(spark: SparkSession, root: str) -> DataFrame:
 def format_key_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     files = cohorts.cohort_files(t).select("Cohort", F.col("GZ_File").alias("file_path"))
-    recs = variants.parse_lines(join_small(t.variant_lines, files, "file_path"))
+    recs = variants.parse_lines(t.variant_lines)
     recs = rows_where(recs, F.col("kind") == "record", [
-        "file_path", "line_no", "Cohort", F.get(F.col("fields"), 8).alias("FORMAT")
+        "file_path", "line_no", F.get(F.col("fields"), 8).alias("FORMAT")
     ]).distinct()
-    per_file = recs.groupBy("Cohort", "FORMAT", "file_path").agg(F.count("*").alias("n"))
+    per_file = recs.groupBy("FORMAT", "file_path").agg(F.count("*").alias("n")).join(files, "file_path")
     keys = F.split(F.col("FORMAT"), ":", -1)
     return per_file.groupBy("Cohort", "FORMAT").agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count("*").alias("n_files")
@@ -159,13 +160,7 @@ def format_key_profile(spark: SparkSession, root: str) -> DataFrame:
 def depth_quality_histogram(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     files = cohorts.cohort_files(t).select("Cohort", F.col("GZ_File").alias("file_path"))
-    calls = variants.genotype_calls(join_small(t.variant_lines, files, "file_path"))
-    long = calls.select("Cohort", F.explode(F.array(
-        F.struct(F.lit("DP").alias("metric"), F.col("DP_value").alias("v")),
-        F.struct(F.lit("GQ").alias("metric"), F.col("GQ_value").alias("v")),
-    )).alias("m")).select("Cohort", "m.metric", "m.v")
-    bin_ = F.least(F.floor(F.col("v") / 10) * 10, F.lit(100)).cast("bigint")
-    return long.groupBy("Cohort", "metric", bin_.alias("bin")).agg(F.count("*").alias("n_records"))
+    return variants.depth_quality_histogram(t.variant_lines, files)
 
 
 def filter_single_file(spark: SparkSession, root: str, path: str = DEEP_SAMPLE_FILE) -> DataFrame:
@@ -179,6 +174,23 @@ def filter_single_file(spark: SparkSession, root: str, path: str = DEEP_SAMPLE_F
 
 # Stages and datasets
 
+def pipeline_run_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Run the five-stage job into a new folder and list every output that it wrote."""
+    out = scratch_path(spark, "run")
+    pipeline.run(spark, _t(spark, root), out)
+    return pipeline.written_outputs(spark, out)
+
+
+def cohort_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort dataset without the rows that cannot identify a sample, beside those rows and the reasons.
+
+    Both are written, the passing rows by cohort, and read back.
+    """
+    out = scratch_path(spark, "quarantine")
+    quarantine.write_quarantine_run(_t(spark, root), out)
+    return spark.read.parquet(f"{out}/passing").drop("cohort_dir").unionByName(spark.read.parquet(f"{out}/quarantined"))
+
+
 def verify_inputs(spark: SparkSession, root: str) -> DataFrame:
     return dataset.verify_inputs(_t(spark, root))
 

@@ -35,11 +35,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/cohortqc-{name}-{uuid.uuid4().hex}"
 
 
-# Largest side, in rows, that a join broadcasts; above it the join shuffles and
-# AQE's skew handling splits oversized partitions of the large side.
-BROADCAST_MAX_ROWS = 500_000
-
-
 def settle(df):
     """Write ``df`` as a Parquet table in the checkpoint folder and continue from the written copy.
 
@@ -55,20 +50,10 @@ def settle(df):
     return spark.read.parquet(path)
 
 
-def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
-               rows: int | None = None):
-    """Join ``big`` to a side expected to be small (a file or sample list).
+def join_small(big, small, on, how: str = "inner"):
+    """Join ``big`` to a side expected to be small (one row per group, file or sample).
 
-    The small side is settled (computed once, exact row count known) unless
-    the caller passes ``rows``, an upper bound it already knows; it is
-    broadcast only when that count is within ``max_rows``, otherwise the join
-    is left to a shuffle.
+    The small side is written first, so the planner knows its true size and broadcasts it
+    if that is below Spark's own threshold. Callers cut ``big`` to the columns they need.
     """
-    from pyspark.sql import functions as F
-
-    if rows is None:
-        small = settle(small)
-        rows = small.count()
-    if rows <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(settle(small), on, how)

@@ -42,12 +42,17 @@ def _cohort_gz(listing: DataFrame, cohort_dirs: DataFrame) -> DataFrame:
     )
 
 
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of one micro-batch's files: their paths go into the scan's own filter."""
+    return lines.filter(F.col("file_path").isin([r.GZ_File for r in files.select("GZ_File").toLocalIterator()]))
+
+
 def start_file_counts(arrivals: DataFrame, lines: DataFrame, cohort_dirs: DataFrame,
                       table: str, checkpoint: str) -> StreamingQuery:
     """Keep each arriving file's progressive counts in ``table``, one batch folder per micro-batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
         files = _cohort_gz(batch, cohort_dirs)
-        counts = file_counts(lines, files, FUNNEL)
+        counts = file_counts(_lines_of(lines, files), files, FUNNEL)
         counts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return (
@@ -78,7 +83,7 @@ def start_daily_arrivals(arrivals: DataFrame, lines: DataFrame, cohort_dirs: Dat
     """Per micro-batch, per cohort and UTC arrival day: files landed, their records and passing sites."""
     def process(batch: DataFrame, batch_id: int) -> None:
         files = _cohort_gz(batch, cohort_dirs)
-        counts = file_counts(lines, files, ("N_Records", "Het_Count"))
+        counts = file_counts(_lines_of(lines, files), files, ("N_Records", "Het_Count"))
         per_day = counts.groupBy("Cohort", utc_day(F.col("arrived_at")).alias("day")).agg(
             F.count("*").alias("n_files"),
             F.sum("N_Records").alias("N_Records"),

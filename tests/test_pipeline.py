@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cohortqc.plans import dataset, pipeline
+from cohortqc.operators.variants import FUNNEL
+from cohortqc.plans import dataset, pipeline, quarantine
 from cohortqc.sinks import writers
 from cohortqc.sources.tables import load_tables
 from helpers import make_tables, record, rows
@@ -22,32 +23,53 @@ def _gz_lines(folder):
     return out
 
 
-def test_stopped_run_resumes_to_the_same_result(spark, data_dir, out_dir):
-    t = load_tables(spark, f"{data_dir}/sf0.001")
-    assert pipeline.run(spark, t, out_dir, max_files=5) is None
-    first_log = writers.read_log(spark, f"{out_dir}/log").count()
-    assert first_log == 5
+def test_failed_run_resumes_to_the_same_result(spark, out_dir, monkeypatch):
+    """Two cohorts share a file name, one name holds a space, and the run breaks off after the first group."""
+    spec = {"Cohort_A": {"metadata": ["SampleID", "s1", "s 2", "s3", "gone"],
+                         "files": {"s1.gvcf.gz": ["##h", HET, HET], "s 2.gvcf.gz": [HET], "s3.gvcf.gz": None}},
+            "Cohort_B": {"metadata": ["SampleID", "s1", "s5", "s6"],
+                         "files": {"s1.gvcf.gz": ["##h", HET], "s5.gvcf.gz": ["##h"], "s6.gvcf.gz": [HET] * 3}}}
+    t = make_tables(spark, spec)
+    manifest = pipeline.verify_stage(t, out_dir)
+    write, calls = writers.write_filtered_vcf, []
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("disk full")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(writers, "write_filtered_vcf", failing)
+    with pytest.raises(OSError):
+        pipeline.filter_stage(t, manifest, out_dir, files_per_group=2)
+    done = writers.read_filter_log(spark, out_dir).count()
+    assert 0 <= done < 6
+    monkeypatch.setattr(writers, "write_filtered_vcf", write)
+    assert pipeline.filter_stage(t, manifest, out_dir, files_per_group=2) == 6 - done
     result = pipeline.run(spark, t, out_dir)
-    log = writers.read_log(spark, f"{out_dir}/log")
-    normal = dataset.filter_variant_files(t)
-    assert log.count() == normal.count()  # each file logged exactly once across both runs
-    # The written dataset equals the flagship except where a base name is shared by two
-    # cohorts: the merge joins log counts by name, so both get the later line's counts.
-    shared = {r.file_name for r in t.variant_files.groupBy("file_name").count().filter("count > 1").collect()}
-    flagship = dataset.cohort_het_counts(t)
-    keep = [r for r in rows(dataset.verify_inputs(t), ["Cohort", "SampleID", "GZ_File"])
-            if r[2].split("/")[-1] not in shared]
-    keys = {(c, s) for c, s, _ in keep}
-    got = [r for r in rows(result) if (r[4], r[0]) in keys]
-    want = [r for r in rows(flagship) if (r[4], r[0]) in keys]
-    assert got == want
-    # Filtered files: parts joined in name order are the kept lines, in order.
-    deep = glob.glob(f"{out_dir}/filtered_gvcf/Cohort=Cohort_A/Filtered_GZ_File=A00000000.g.vcf.het_dp20_gq30.gz")[0]
-    expected = [r.line for r in dataset.filtered_variant_lines(t)
-                .filter("GZ_File like '%/A00000000.g.vcf.gz'").orderBy("line_no").collect()]
-    assert _gz_lines(deep) == expected
-    het = [r.Het_Count for r in normal.filter("GZ_File = 'A00000000.g.vcf.gz'").collect()][0]
-    assert sum(1 for x in expected if not x.startswith("#")) == het
+    assert rows(result) == rows(dataset.cohort_het_counts(t))
+    assert rows(pipeline.merge_outputs(spark, out_dir)) == rows(dataset.sample_progressive_counts(t))
+
+    listed = {r.path: r.rows for r in pipeline.written_outputs(spark, out_dir).collect()}
+    per_file = {f"filtered_gvcf/{c}/{n.replace('.gz', '')}.het_dp20_gq30.gz": len(lines or [])
+                for c, folder in spec.items() for n, lines in folder["files"].items()}
+    assert listed == per_file | {
+        "file_check.tsv": 7, "gz_index.txt": 6, "log.txt": 6, "all_cohorts_progressive_counts.tsv": 7,
+        "Cohort_A_progressive_counts.tsv": 4, "Cohort_B_progressive_counts.tsv": 3, "Cohort_A.parquet": 4, "Cohort_B.parquet": 3,
+        "report/dataset_overview": 1, "report/cohort_summary_stats": listed["report/cohort_summary_stats"],
+        "report/cohort_box_stats": listed["report/cohort_box_stats"], "report/cohort_box_outliers": listed["report/cohort_box_outliers"],
+        "report/scatter_points": listed["report/scatter_points"]}
+    assert pipeline.filter_stage(t, writers.read_manifest(spark, out_dir), out_dir) == 0
+
+
+def test_quarantined_rows_stand_beside_the_dataset(spark, out_dir):
+    spec = {"Cohort_A": {"metadata": ["SampleID\tAge", "a\t40", "twice\t1", "twice\t2", "\t5", "short"],
+                         "files": {"a.gvcf.gz": [HET], "twice.gvcf.gz": [HET], "short.gvcf.gz": [HET]}}}
+    quarantine.write_quarantine_run(make_tables(spark, spec), out_dir)
+    passing = spark.read.parquet(f"{out_dir}/passing")
+    assert rows(passing, ["line_no", "SampleID", "Age", "Het_Count", "reason"]) == [(1, "a", 40.0, 1, None)]
+    aside = rows(spark.read.parquet(f"{out_dir}/quarantined"), ["line_no", "SampleID", "Het_Count", "reason"])
+    assert aside == [(2, "twice", None, "repeated_id"), (3, "twice", None, "repeated_id"), (4, None, None, "empty_id"), (5, "short", None, "short_row")]
 
 
 def test_text_tables_round_trip(spark, out_dir):
@@ -75,9 +97,9 @@ def test_parquet_round_trip_and_missing_folder(spark, out_dir):
         writers.read_cohort_parquet(spark, f"{out_dir}/nothing-here")
 
 
-def test_required_columns(spark):
-    df = spark.createDataFrame([("a", "1")], "SampleID string, Age string")
-    with pytest.raises(dataset.MissingColumnsError, match="Ancestry"):
+def test_stage_input_of_another_schema(spark):
+    df = spark.createDataFrame([("a", 1)], "SampleID string, Age int")
+    with pytest.raises(dataset.SchemaMismatch, match="Age is int, not string; Ancestry is absent"):
         dataset.export_dataset(df)
 
 
@@ -92,7 +114,8 @@ def test_single_file_and_standalone_merge(spark, out_dir):
         pipeline.merge_outputs(spark, out_dir)  # no manifest yet
     counts = pipeline.filter_one_file(t, "/in/Cohort_A/s1.gvcf.gz", out_dir)
     # N_Records, GT_Missing, After_GT_Het, After_DP, After_GQ, Het_Count; the unphased 0/1 fails.
-    assert rows(counts) == [("s1.gvcf.gz", "s1.gvcf.het_dp20_gq30.gz", 3, 0, 2, 2, 2, 2)]
+    assert rows(counts, ["GZ_File", "Filtered_GZ_File", *FUNNEL]) == [
+        ("/in/Cohort_A/s1.gvcf.gz", "s1.gvcf.het_dp20_gq30.gz", 3, 0, 2, 2, 2, 2)]
     part_dir = f"{out_dir}/filtered_gvcf/Cohort=Cohort_A/Filtered_GZ_File=s1.gvcf.het_dp20_gq30.gz"
     assert _gz_lines(part_dir) == ["##h", HET, HET]
     writers.write_manifest(dataset.manifest(t), out_dir)

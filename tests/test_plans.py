@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from cohortqc import queries as q
 
@@ -24,11 +25,11 @@ def test_line_count_scan_prunes_the_line_text(spark, data_dir):
     assert "ReadSchema: struct<file_path:string,line_no:bigint>" in plan
 
 
-def test_listed_lines_are_filtered_by_a_broadcast_file_list(spark, data_dir):
-    # The flagship writes its per-file counts before the final join; this query
-    # keeps the line scan and its file filter in one plan.
-    plan = _plan(q.progressive_counts(spark, f"{data_dir}/sf0.001"))
-    assert "BroadcastHashJoin LeftSemi" in plan
+def test_line_text_is_never_shuffled(spark, data_dir):
+    for name in ("progressive_counts", "genotype_calls", "depth_quality_histogram", "genotype_class_counts"):
+        plan = _plan(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert inputs and not any(re.search(r"\b(line|text|fields)#", i) for i in inputs), name
 
 
 def test_matching_plans_no_nested_loop(spark, data_dir):

@@ -8,9 +8,9 @@ from helpers import make_tables, record, rows
 
 # (FORMAT, sample column, GT missing, last stage reached)
 CASES = [
-    ("GT:AD:DP:GQ", "1|0:14,7:21:99", False, "gq"),
-    ("GT:AD:DP:GQ", "0|1:15,3:18:55", False, "het"),
-    ("GT:AD:DP:GQ", "1|1:0,16:16:48", False, "record"),
+    ("GT:AD:DP:GQ", "1|0:20,9:29:61", False, "gq"),
+    ("GT:AD:DP:GQ", "0|1:8,4:12:44", False, "het"),
+    ("GT:AD:DP:GQ", "1|1:1,32:33:70", False, "record"),
     ("GT:DP:GQ", "0|1:20:99", False, "het"),
     ("GT:DP:GQ", "0|1:21:30", False, "gq"),
     ("GT:DP:GQ", "0|1:21:29", False, "dp"),
@@ -104,3 +104,13 @@ def test_stage_counts_do_not_depend_on_partitioning(spark):
     one = rows(dataset.progressive_counts(t.replace(variant_lines=t.variant_lines.coalesce(1))))
     many = rows(dataset.progressive_counts(t.replace(variant_lines=t.variant_lines.repartition(7, F.rand(3)))))
     assert one == many
+
+
+def test_histogram_bins(spark):
+    """Values at the edges, one wider than 64 bits, and records without a whole number."""
+    depths = ["0", "9", "10", "99", "100", "250", "9" * 30, ".", "25.0", ""]
+    lines = [record("GT:DP", f"0|1:{d}") for d in depths] + [record("GT", "0|1")]
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["SampleID"], "files": {"a.gvcf.gz": lines}}}, repeat_lines=True)
+    files = t.variant_files.select(F.col("cohort_dir").alias("Cohort"), "file_path")
+    got = {(r.metric, r.bin): r.n_records for r in variants.depth_quality_histogram(t.variant_lines, files).collect()}
+    assert got == {("DP", 0): 2, ("DP", 10): 1, ("DP", 90): 1, ("DP", 100): 2, ("DP", None): 5, ("GQ", None): 11}
