@@ -28,14 +28,21 @@ from cohortqc.llm.shingles import mixed, shingle_sets
 from cohortqc.runtime import settle
 
 #: Sizes in one band differ by this factor at most.
-BAND = 1.4
+BAND = 1.6
 
 
 @cache
-def _band_words(band: int, percent: int) -> int:
-    """Sketch words of a band: one more than the most shingles that a linked pair there differs in."""
+def _band_words(band: int, percent: int) -> tuple[int, int]:
+    """Sketch words of a band, and how many of them are spare.
+
+    Without the spare ones there is one word more than shingles that a linked pair there can
+    differ in. With ``s`` spare words a linked pair shares ``s + 1``, so a document in which no
+    more than ``s`` words are empty needs no keys for these, which unrelated documents share.
+    """
     largest = math.ceil(BAND ** (band + 1))
-    return 2 * largest * (100 - percent) // (100 + percent) + 1
+    needed = 2 * largest * (100 - percent) // (100 + percent) + 1
+    spare = needed // 24 + (needed > 12)
+    return needed + spare, spare
 
 
 @cache
@@ -50,34 +57,43 @@ def _sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for b in (band, band + 1):
         if b > band and n * 100 < math.floor(BAND ** b) * percent:
             break
-        words = _band_words(b, percent)
+        words, spare = _band_words(b, percent)
         starts = np.searchsorted(shingles, _cuts(words))
         parity = np.bitwise_xor.reduceat(np.append(shingles, np.uint64(0)), starts)
-        parity[starts == np.append(starts[1:], n)] = 0
-        keys.append(mixed(parity + mixed(np.arange(words, dtype=np.uint64) + np.uint64(b << 40))))
+        empty = starts == np.append(starts[1:], n)
+        parity[empty] = 0
+        key = mixed(parity + mixed(np.arange(words, dtype=np.uint64) + np.uint64(b << 40)))
+        keys.append(key[~empty] if empty.sum() <= spare else key)
     return np.concatenate(keys)
 
 
+def _parities(shingles: np.ndarray, size: int) -> np.ndarray:
+    """A sketch of ``size`` bits, each flipped once per shingle that falls on it."""
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _features(size: int, percent: int):
-    @F.arrow_udf("struct<n:bigint,node:bigint,bits:array<bigint>,keys:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,node:bigint,bits:array<bigint>,wide:array<bigint>,keys:array<bigint>>")
     def features(texts: pa.Array) -> pa.Array:
-        counts, nodes, bits, keys, seen = [], [], [], [], set()
+        counts, nodes, bits, wide, keys, seen = [], [], [], [], [], set()
         for s in shingle_sets(texts.to_pylist(), size):
             counts.append(len(s))
             node = int(mixed(np.bitwise_xor.reduce(mixed(s + np.uint64(len(s))), keepdims=True)).view(np.int64)[0])
             nodes.append(node if len(s) else None)
             if not len(s) or node in seen:  # copies within a batch send one set of keys
                 bits.append(None)
+                wide.append(None)
                 keys.append(None)
                 continue
             seen.add(node)
-            flips = np.bincount((s & np.uint64(1023)).astype(np.int64), minlength=1024) & 1
-            bits.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+            bits.append(_parities(s, 1024))
+            wide.append(_parities(s, 4096) if len(s) > 400 else None)
             keys.append(_sketch_keys(s, percent).view(np.int64))
         longs = pa.list_(pa.int64())
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, longs), pa.array(keys, longs)],
-            ["n", "node", "bits", "keys"])
+            [pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, longs), pa.array(wide, longs), pa.array(keys, longs)],
+            ["n", "node", "bits", "wide", "keys"])
     return features
 
 
@@ -106,8 +122,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         .where(_linked(size, percent)("left", "right")).select("a", "b"))
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(16)), F.lit(0))
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False if sizes or sketches of the rows aliased ``a`` and ``b`` rule out a link."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    flipped = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(16)), F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (flipped * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs of ids that the sketches, with those of large sets, leave possible."""
+    n, m = F.col("x.n"), F.col("y.n")
+    flipped = F.aggregate(F.zip_with("x.wide", "y.wide", lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda s, v: s + v)
+    return (
+        pairs.join(nodes.alias("x"), F.col("a") == F.col("x.id")).join(nodes.alias("y"), F.col("b") == F.col("y.id"))
+        .where(_may_link("x", "y", percent) & F.coalesce(flipped * (100 + percent) <= (n + m) * (100 - percent), F.lit(True)))
+        .select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -122,7 +151,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     found = _features(size, percent)("text")
     rows = settle(docs.select("doc_id", found.alias("f")).select("doc_id", "f.*"))
     named = rows.where("doc_id is not null and node is not null")
-    nodes = settle(named.groupBy("node").agg(F.min("doc_id").alias("id"), F.min("n").alias("n"), F.first("bits", True).alias("bits")))
+    nodes = settle(named.groupBy("node").agg(F.min("doc_id").alias("id"), F.min("n").alias("n"), F.first("bits", True).alias("bits"), F.first("wide", True).alias("wide")))
 
     words = named.where("keys is not null").select(F.explode("keys").alias("key"), "node")
     shared = words.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
@@ -130,27 +159,28 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     degree = members.groupBy("node").agg(F.count("*").alias("degree"))
     centre = members.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
     ids = nodes.select("node", "id")
-    spokes = (
-        members.join(centre, "key").where("node <> centre").select("node", "centre").distinct()
-        .join(ids, "node").join(ids.select(F.col("node").alias("centre"), F.col("id").alias("other")), "centre")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    )
-    spokes = settle(spokes)
-    links = _verified(spokes, docs, size, percent)
+    spokes = settle(
+        members.join(centre, "key").where("node <> centre")
+        .select(F.least("node", "centre").alias("left"), F.greatest("node", "centre").alias("right")).distinct()
+        .join(ids.alias("a"), F.col("left") == F.col("a.node")).join(ids.alias("b"), F.col("right") == F.col("b.node"))
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")))
+    links = _verified(settle(_likely(spokes, nodes, percent)), docs, size, percent)
     part = connected_components(links)
 
     placed = (
         members.join(nodes, "node").join(part.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
         .select("key", "id", "n", "bits", F.coalesce("component", "id").alias("part"))
     )
-    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    # Where only two meet, they have been compared.
+    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("count")).where(
+        "low < high and count > 2").select("key")
     apart = settle(placed.join(apart, "key"))
     a, b = apart.alias("a"), apart.alias("b")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
                   & (F.col("a.part") != F.col("b.part"))
-                  & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-                  & (_differing_bits("a", "b") * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
-    rest = settle(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti"))
+                  & _may_link("a", "b", percent))
+    rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(spokes, ["a", "b"], "left_anti")
+    rest = settle(_likely(rest, nodes, percent))
     part = connected_components(links.union(_verified(rest, docs, size, percent)))
 
     reached = ids.join(part.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left").select(
