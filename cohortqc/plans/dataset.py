@@ -255,35 +255,26 @@ def _before(t: InputTables, cutoff) -> InputTables:
     return t.replace(variant_files=t.variant_files.filter(F.col("arrived_at") < F.lit(cutoff).cast("timestamp")))
 
 
-def upsert_states(t: InputTables, cutoff) -> DataFrame:
-    """Per distinct ``(Cohort, SampleID)`` (raw ID, '' when empty): status and count before and after.
+def upsert_changes(t: InputTables, cutoff) -> DataFrame:
+    """Samples whose status or count changes when files arriving at or after ``cutoff`` are added.
 
-    "Before" lists only files that arrived before ``cutoff``. A file's count
-    does not depend on when it arrived, so the lines are counted once, for the
-    files NORMAL in either state.
+    One row per distinct ``(Cohort, SampleID)`` (raw ID, '' when empty). A file's count does not
+    depend on when it arrived, so a sample can only change if its status or file does. The
+    listing tells which ones do, and only the lines of their files are counted.
     """
-    old_m = settle(match_facts(_before(t, cutoff)))
-    new_m = settled_matches(t)
-    files = normal_files(old_m).unionByName(normal_files(new_m)).distinct()
-    counts = file_counts(t.variant_lines, files, ("Het_Count",)).select("GZ_File", "Het_Count")
-
-    counts = settle(counts)
-
     def state(m: DataFrame, tag: str) -> DataFrame:
-        r = _with_counts(m, counts)
-        return r.select(
-            "Cohort", F.col("id").alias("SampleID"),
-            F.col("Note").alias(tag + "_Note"), F.col("Het_Count").cast("bigint").alias(tag + "_Het_Count"),
-        ).distinct()
-
-    return state(old_m, "old").join(state(new_m, "new"), ["Cohort", "SampleID"])
-
-
-def upsert_changes(t: InputTables, cutoff) -> DataFrame:
-    """Samples whose status or count changes when files arriving at or after ``cutoff`` are added."""
-    j = upsert_states(t, cutoff)
-    changed = ~F.col("old_Note").eqNullSafe(F.col("new_Note")) | ~F.col("old_Het_Count").eqNullSafe(F.col("new_Het_Count"))
-    return j.filter(changed).select("Cohort", "SampleID", "old_Note", "new_Note", "old_Het_Count", "new_Het_Count")
+        return m.select("Cohort", F.col("id").alias("SampleID"), F.col("Note").alias(tag + "_Note"),
+                        F.when(F.col("Note") == NORMAL, F.col("GZ_File")).alias(tag + "_file")).distinct()
+
+    both = state(match_facts(_before(t, cutoff)), "old").join(state(match_facts(t), "new"), ["Cohort", "SampleID"])
+    moved = settle(both.where("not (old_Note <=> new_Note and old_file <=> new_file)"))
+    files = settle(moved.select(F.explode(F.array("old_file", "new_file")).alias("GZ_File")).where("GZ_File is not null").distinct())
+    lines = t.variant_lines.join(files, F.col("file_path") == F.col("GZ_File"), "left_semi")
+    counts = settle(file_counts(lines, files, ("Het_Count",)))
+    for tag in ("old", "new"):
+        moved = moved.join(counts.select(F.col("GZ_File").alias(tag + "_file"), F.col("Het_Count").alias(tag + "_Het_Count")), tag + "_file", "left")
+    return moved.where("not (old_Note <=> new_Note and old_Het_Count <=> new_Het_Count)").select(
+        "Cohort", "SampleID", "old_Note", "new_Note", "old_Het_Count", "new_Het_Count")
 
 
 # Reference SQL (DuckDB) for the stage outputs, built on the shared CTEs.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.config import DATASET_COLUMNS
+from cohortqc.operators.matching import match_facts
 from cohortqc.plans.dataset import _typed_dataset, matched_het_counts, upsert_changes
 from cohortqc.runtime import join_small
 from cohortqc.sinks.writers import write_by_cohort
@@ -41,8 +42,8 @@ def merge_changes(t: InputTables, cutoff, path: str, version: int) -> int:
     Returns the number of changed keys; version folders are overwritten, so
     re-running a merge with the same version is harmless.
     """
-    changed = upsert_changes(t, cutoff).select("Cohort", F.col("SampleID").alias("sample_key")).distinct()
-    fresh = join_small(keyed_dataset(t), changed, KEY, "left_semi")
+    changed = upsert_changes(t, cutoff).select("Cohort", F.col("SampleID").alias("id"), F.col("new_Het_Count").alias("Het_Count"))
+    fresh = _typed_dataset(join_small(match_facts(t), changed, ["Cohort", "id"]).withColumn("sample_key", F.col("id")), "sample_key")
     fresh.write.mode("overwrite").parquet(f"{path}/updates/version={version}")
     return spark_count(f"{path}/updates/version={version}", fresh.sparkSession)
 
