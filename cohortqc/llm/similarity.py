@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortqc.llm.graph import connected_components
 from cohortqc.llm.idfilter import perhaps_listed
@@ -29,6 +30,8 @@ from cohortqc.runtime import settle
 
 #: Sizes in one band differ by this factor at most.
 BAND = 1.6
+#: Sketch words that a task sorts together before they are shuffled.
+SORTED = 1 << 20
 
 
 @cache
@@ -73,30 +76,75 @@ def _parities(shingles: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def _features(size: int, percent: int):
-    @F.arrow_udf("struct<n:bigint,node:bigint,bits:array<bigint>,wide:array<bigint>,keys:array<bigint>>")
+def _node(shingles: np.ndarray) -> int:
+    """One number for a whole set; equal sets have the same."""
+    return int(mixed(np.bitwise_xor.reduce(mixed(shingles + np.uint64(len(shingles))), keepdims=True)).view(np.int64)[0])
+
+
+def _features(size: int):
+    @F.arrow_udf("struct<n:bigint,node:bigint,bits:array<bigint>,wide:array<bigint>>")
     def features(texts: pa.Array) -> pa.Array:
-        counts, nodes, bits, wide, keys, seen = [], [], [], [], [], set()
+        counts, nodes, bits, wide, seen = [], [], [], [], set()
         for s in shingle_sets(texts.to_pylist(), size):
             counts.append(len(s))
-            node = int(mixed(np.bitwise_xor.reduce(mixed(s + np.uint64(len(s))), keepdims=True)).view(np.int64)[0])
-            nodes.append(node if len(s) else None)
-            if not len(s) or node in seen:  # copies within a batch send one set of keys
-                bits.append(None)
-                wide.append(None)
-                keys.append(None)
-                continue
+            node = _node(s) if len(s) else None
+            nodes.append(node)
+            new = len(s) > 0 and node not in seen  # copies within a batch send one sketch
             seen.add(node)
-            bits.append(_parities(s, 1024))
-            wide.append(_parities(s, 4096) if len(s) > 400 else None)
-            keys.append(_sketch_keys(s, percent).view(np.int64))
+            bits.append(_parities(s, 1024) if new else None)
+            wide.append(_parities(s, 4096) if new and len(s) > 400 else None)
         longs = pa.list_(pa.int64())
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, longs), pa.array(wide, longs), pa.array(keys, longs)],
-            ["n", "node", "bits", "wide", "keys"])
+            [pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, longs), pa.array(wide, longs)], ["n", "node", "bits", "wide"])
     return features
 
 
+def _sorted_words(keys: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
+    """The distinct ``(key, node)`` pairs; the first node of a key has ``place`` 0 and tells if there are more."""
+    key, node = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+    key, node = key[new], node[new]
+    first = np.append(True, key[1:] != key[:-1])
+    return pa.record_batch({"key": key, "node": node, "place": np.where(first, 0, node), "more": first & ~np.append(first[1:], True)})
+
+
+def _words(size: int, percent: int):
+    def words(batches):
+        keys, nodes, held = [], [], 0
+        for batch in batches:
+            for s in shingle_sets(batch.column("text").to_pylist(), size):
+                if len(s):
+                    keys.append(_sketch_keys(s, percent))
+                    nodes.append(_node(s))
+                    held += len(keys[-1])
+                if held >= SORTED:
+                    yield from _slices(_sorted_words(keys, nodes))
+                    keys, nodes, held = [], [], 0
+        if held:
+            yield from _slices(_sorted_words(keys, nodes))
+    return words
+
+
+def _slices(batch: pa.RecordBatch, rows: int = 1 << 16):
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
+def _shared_words(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key, node``: the sketch words that different sets have, with each set that has them.
+
+    Words are shuffled once. Tasks group theirs first and send one set of each word to the task
+    that compares them; the others are known to share it and go anywhere. So a word that a third
+    of all documents have meets in one task only as often as there are groups.
+    """
+    words = docs.where("doc_id is not null").select("text").mapInArrow(_words(size, percent), "key long, node long, place long, more boolean")
+    met = Window.partitionBy("key", "place")
+    return words.select(
+        "key", "node", "place", F.max("more").over(met).alias("more"), (F.min("node").over(met) < F.max("node").over(met)).alias("differ"),
+    ).where("place <> 0 or more or differ").select("key", "node")
+
+
 def _linked(size: int, percent: int):
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -148,14 +196,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     component_id is null. Repeated rows are returned as often as they occur.
     """
     docs = docs.select("doc_id", "text")
-    found = _features(size, percent)("text")
+    found = _features(size)("text")
     rows = settle(docs.select("doc_id", found.alias("f")).select("doc_id", "f.*"))
     named = rows.where("doc_id is not null and node is not null")
     nodes = settle(named.groupBy("node").agg(F.min("doc_id").alias("id"), F.min("n").alias("n"), F.first("bits", True).alias("bits"), F.first("wide", True).alias("wide")))
 
-    words = named.where("keys is not null").select(F.explode("keys").alias("key"), "node")
-    shared = words.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
-    members = settle(words.join(shared, "key"))
+    members = settle(_shared_words(docs, size, percent))
     degree = members.groupBy("node").agg(F.count("*").alias("degree"))
     centre = members.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
     ids = nodes.select("node", "id")
