@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,10 @@ SORTED = 1 << 20
 
 @cache
 def _band_words(band: int, percent: int) -> tuple[int, int]:
-    """Sketch words of a band, and how many of them are spare.
-
-    Without the spare ones there is one word more than shingles that a linked pair there can
-    differ in. With ``s`` spare words a linked pair shares ``s + 1``, so a document in which no
-    more than ``s`` words are empty needs no keys for these, which unrelated documents share.
-    """
+    """The largest set of a band, and its number of sketch words: more than linked sets there can differ in."""
     largest = math.ceil(BAND ** (band + 1))
     needed = 2 * largest * (100 - percent) // (100 + percent) + 1
-    spare = needed // 24 + (needed > 12)
-    return needed + spare, spare
+    return largest, needed + needed // 24 + (needed > 1)
 
 
 @cache
@@ -54,20 +49,23 @@ def _cuts(words: int) -> np.ndarray:
 
 
 def _sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per sketch word, for the document's own band and the next if a partner can lie there."""
+    """One key per sketch word, for the document's own band and each higher one where a partner can lie.
+
+    Unrelated documents share words that are empty in both, so these get no key if a partner must
+    share others too: the set's own size bounds how many words a partner there can differ in.
+    """
     n, keys = len(shingles), []
-    band = int(math.log(n) / math.log(BAND) + 1e-9)
-    for b in (band, band + 1):
-        if b > band and n * 100 < math.floor(BAND ** b) * percent:
-            break
-        words, spare = _band_words(b, percent)
+    for band in count(int(math.log(n) / math.log(BAND) + 1e-9)):
+        if keys and n * 100 < math.floor(BAND ** band) * percent:
+            return np.concatenate(keys)
+        largest, words = _band_words(band, percent)
+        differ = (n + min(n * 100 // percent, largest)) * (100 - percent) // (100 + percent)
         starts = np.searchsorted(shingles, _cuts(words))
         parity = np.bitwise_xor.reduceat(np.append(shingles, np.uint64(0)), starts)
         empty = starts == np.append(starts[1:], n)
         parity[empty] = 0
-        key = mixed(parity + mixed(np.arange(words, dtype=np.uint64) + np.uint64(b << 40)))
-        keys.append(key[~empty] if empty.sum() <= spare else key)
-    return np.concatenate(keys)
+        key = mixed(parity + mixed(np.arange(words, dtype=np.uint64) + np.uint64(band << 40)))
+        keys.append(key[~empty] if empty.sum() < words - differ else key)
 
 
 def _parities(shingles: np.ndarray, size: int) -> np.ndarray:

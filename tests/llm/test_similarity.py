@@ -1,7 +1,9 @@
 import random
 import re
 
-from cohortqc.llm.similarity import keep_one_of_each_group, similar_documents
+import numpy as np
+
+from cohortqc.llm.similarity import _sketch_keys, keep_one_of_each_group, similar_documents
 
 
 def brute_force(rows, size, percent):
@@ -63,3 +65,18 @@ def test_one_of_each_group_stays(make_docs, prose, odd):
 
 def test_no_rows(make_docs):
     assert similar_documents(make_docs([])).collect() == []
+
+
+def test_linked_sets_share_a_sketch_word():
+    r = np.random.default_rng(1)
+    for percent in (50, 80, 90):
+        linked = 0
+        while linked < 500:
+            n = int(r.integers(1, 120))
+            most = n * (100 - percent) // 100 + 1
+            a = np.unique(r.integers(0, 1 << 63, n, dtype=np.uint64))
+            b = np.union1d(a[r.integers(0, most):], r.integers(0, 1 << 63, r.integers(0, most + 1), dtype=np.uint64))
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= percent * (len(a) + len(b) - both) and both:
+                linked += 1
+                assert len(np.intersect1d(_sketch_keys(a, percent), _sketch_keys(b, percent)))
