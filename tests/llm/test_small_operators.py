@@ -1,5 +1,8 @@
+import json
 from collections import Counter
+from pathlib import Path
 
+from cohortqc.llm import licences
 from cohortqc.llm.licences import scan_licences
 from cohortqc.llm.quotes import rebuild_conversations
 from cohortqc.llm.sharding import fill_table, place_on_shards
@@ -17,6 +20,39 @@ def test_licences_in_any_spelling(spark, make_docs, odd):
     assert scan_licences(make_docs([])).collect() == []
 
 
+def test_complete_licences_and_file_headers(make_docs):
+    texts = {}
+    for line in Path(licences.__file__).with_name("licences.jsonl").read_text(encoding="utf-8").splitlines():
+        row = json.loads(line)
+        texts.setdefault(row["licence"], row["text"])
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"]
+    header = """# Copyright 2021 Somebody
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+import os
+"""
+    gnu = """/* This file is part of a tool.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() {}
+"""
+    rows = [(i, "Copyright (c) 2020 Somebody\n\n" + texts[name]) for i, name in enumerate(names)] + [(50, header), (51, gnu)]
+    got = {(r.doc_id, r.licence, r.part) for r in scan_licences(make_docs(rows)).collect()}
+    assert {(i, name, "text") for i, name in enumerate(names)} <= got
+    assert {x for x in got if x[0] >= 50} == {(50, "Apache-2.0", "paragraph"), (51, "GPL-3.0", "paragraph")}
+    assert len(got) == len(rows), "no text is taken for another licence"
+
+
 def test_shards_are_even_and_stay(spark, make_docs, odd):
     names = [f"s{i}" for i in range(10)]
     table = fill_table(names, 1_009)
