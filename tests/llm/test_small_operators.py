@@ -26,6 +26,7 @@ def test_complete_licences_and_file_headers(make_docs):
         row = json.loads(line)
         texts.setdefault(row["licence"], row["text"])
     names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"]
+    # Source files made up for the test.
     header = """# Copyright 2021 Somebody
 #
 # Licensed under the Apache License, Version 2.0 (the "License");
