@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortqc.llm import bpe, decontamination, licences, lines, secrets, sharding, similarity, toxicity, vectors
+from cohortqc.llm import bpe, centroids, decontamination, licences, lines, secrets, sharding, similarity, toxicity, vectors
 
 #: Shards that documents are placed on.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -68,3 +68,8 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document, by kind and position."""
     return secrets.secret_digests(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of embeddings, each vector with its distance to its cluster's centroid."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"))
