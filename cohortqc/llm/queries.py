@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortqc.llm import bpe, centroids, decontamination, licences, lines, secrets, sharding, similarity, toxicity, vectors
+from cohortqc.llm import bpe, centroids, decontamination, licences, lines, ranking, secrets, sharding, similarity, toxicity, vectors
 
 #: Shards that documents are placed on.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -70,6 +70,11 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secrets.secret_digests(_table(spark, root, "documents"))
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, by their common words."""
+    return ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Eight clusters of embeddings, each vector with its distance to its cluster's centroid."""
     return centroids.cluster_vectors(_table(spark, root, "embeddings"))
