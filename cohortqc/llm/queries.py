@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortqc.llm import bpe, centroids, decontamination, licences, lines, ranking, secrets, sharding, similarity, toxicity, vectors
+from cohortqc.llm import bpe, centroids, decontamination, licences, lines, personal, ranking, secrets, sharding, similarity, toxicity, vectors
 
 #: Shards that documents are placed on.
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
@@ -75,6 +75,11 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document, by kind and position."""
+    return personal.personal_data_digests(_table(spark, root, "documents"))
+
+
 def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Eight clusters of embeddings, each vector with its distance to its cluster's centroid."""
     return centroids.cluster_vectors(_table(spark, root, "embeddings"))
