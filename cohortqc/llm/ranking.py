@@ -43,20 +43,28 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_CUT).split()
 
 
+class _Listed(dict):
+    """Whether each word passes the bitmap, looked up once a word."""
+
+    def __init__(self, bitmap: bytes | None):
+        self.bitmap = bitmap
+
+    def __missing__(self, word: bytes) -> bool:
+        at = crc32(word) % BITS
+        passes = self[word] = self.bitmap is None or bool(self.bitmap[at >> 3] >> (at & 7) & 1)
+        return passes
+
+
 def _bags(bitmap: bytes | None):
     @F.arrow_udf("struct<n:bigint,bag:string>")
     def bags(texts: pa.Array) -> pa.Array:
         """How many words a text has, and its listed words in order, each followed by its count."""
-        listed, sizes, out = {}, [], []
+        listed, sizes, out = _Listed(bitmap), [], []
         for text in texts.cast(pa.binary()).to_pylist():
             found = words(text or b"")
-            counts = Counter(found)
-            if bitmap is not None:
-                for w in counts.keys() - listed.keys():
-                    at = crc32(w) % BITS
-                    listed[w] = bitmap[at >> 3] >> (at & 7) & 1
+            counts = Counter(filter(listed.__getitem__, found))
             sizes.append(len(found))
-            out.append(b" ".join([b"%b %d" % (w, counts[w]) for w in sorted(counts) if bitmap is None or listed[w]]))
+            out.append(b" ".join([b"%b %d" % pair for pair in sorted(counts.items())]))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(out, pa.binary()).cast(pa.string())], ["n", "bag"])
     return bags
 
