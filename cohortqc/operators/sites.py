@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.functions.text import digits_as_bigint
-from cohortqc.operators.variants import passing_records
-from cohortqc.runtime import join_small
+from cohortqc.operators.variants import lines_of, passing_records
+from cohortqc.runtime import settle
 from cohortqc.plans.dataset import STAGE_CTES
 
 
 def passing_calls(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Passing records of ``files`` (``Cohort, GZ_File``), tagged with their cohort."""
-    f = files.select("Cohort", F.col("GZ_File").alias("file_path")).distinct()
-    return join_small(passing_records(lines), f, "file_path")
+    f = settle(files.select("Cohort", F.col("GZ_File").alias("file_path")).distinct())
+    return passing_records(lines_of(lines, f)).join(f, "file_path")
 
 
 def chrom_het_counts(calls: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def het_sites_per_megabase(calls: DataFrame, width: int = 1_000_000) -> DataFram
     """Per cohort, CHROM and window of ``width`` bases: passing records and distinct files."""
     pos = digits_as_bigint(F.col("POS_text"))
     c = calls.withColumn("POS", pos).filter(F.col("POS").isNotNull())
-    c = c.withColumn("window_start", F.floor(F.col("POS") / F.lit(width)).cast("bigint") * F.lit(width))
+    c = c.withColumn("window_start", F.expr(f"POS div {width}") * F.lit(width))
     per_file = c.groupBy("Cohort", "CHROM", "window_start", "file_path").agg(F.count("*").alias("n"))
     return per_file.groupBy("Cohort", "CHROM", "window_start").agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count("*").alias("n_files")

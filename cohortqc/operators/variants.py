@@ -11,9 +11,10 @@ narrow map over lines followed by aggregation:
 * per-file counts are a second aggregation whose map-side partial aggregate
   collapses each task's lines to one row per file before the shuffle.
 
-Work on a set of files (matched files only) joins the file list after lines have
-been reduced to counts or kept records, so line text is never shuffled, whichever
-join Spark picks.
+Work on a set of files (matched files only) first drops the lines of other files
+with a filter of fixed size, before anything is parsed. The exact join with the file
+list follows when lines have been reduced to counts or kept records, so line text is
+never shuffled, whichever join Spark picks.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortqc.functions.members import perhaps_listed
 from cohortqc.functions.rows import rows_where
 from cohortqc.operators.cohorts import COHORT_CTES
 from cohortqc.functions.text import base_name, digits_as_bigint, filtered_name
-from cohortqc.runtime import join_small, settle
+from cohortqc.runtime import settle
 from cohortqc.functions.vcf import (
     HEADER, MALFORMED, RECORD, RECORD_FIELDS, STAGE_DP, STAGE_GQ, STAGE_HET,
     clean_line, field, filter_stage, genotype_field, is_gt_missing, line_kind, stage_name,
@@ -32,6 +34,14 @@ from cohortqc.functions.vcf import (
 )
 
 
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``lines`` without those that surely belong to no file of ``files`` (``GZ_File`` or ``file_path``).
+
+    A few others may stay, so callers join their result with ``files``.
+    """
+    return perhaps_listed(lines, "file_path", files.select("GZ_File" if "GZ_File" in files.columns else "file_path"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (CR dropped), ``fields``, ``n_fields`` and ``kind`` to ``file_path, line_no, line``."""
     text = clean_line(F.col("line"))
@@ -103,7 +113,8 @@ def depth_quality_histogram(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Values of 100 and more share bin 100; records without a whole number go to bin null.
     """
-    calls = record_calls(lines).select(
+    files = settle(files)
+    calls = record_calls(lines_of(lines, files)).select(
         "file_path", "line_no", digits_as_bigint(F.col("DP")).alias("DP"), digits_as_bigint(F.col("GQ")).alias("GQ")
     ).distinct()
     v = F.col("v")
@@ -195,10 +206,10 @@ FUNNEL = ("N_Records", "GT_Missing", "After_GT_Het", "After_DP", "After_GQ", "He
 def file_counts(lines: DataFrame, files: DataFrame, measures=FUNNEL) -> DataFrame:
     """``files`` (with ``GZ_File``) plus per-file counts; a file with no lines gets zeros.
 
-    Lines are counted per file first, and the counts joined.
+    Lines of other files are not parsed. Lines are counted per file first, and the counts joined.
     """
     files = settle(files)
-    stats = file_line_stats(lines).select(
+    stats = file_line_stats(lines_of(lines, files)).select(
         F.col("file_path").alias("GZ_File"), *measures
     )
     out = files.join(stats, "GZ_File", "left")
@@ -235,11 +246,11 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 
 def filtered_lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Content of each filtered output for ``files`` (``Cohort, GZ_File``)."""
-    named = files.select(
+    named = settle(files.select(
         F.col("GZ_File").alias("file_path"), "Cohort",
         filtered_name(base_name(F.col("GZ_File"))).alias("Filtered_GZ_File"),
-    ).distinct()
-    kept = join_small(kept_lines(lines), named, "file_path")
+    ).distinct())
+    kept = kept_lines(lines_of(lines, named)).join(named, "file_path")
     return kept.select("Cohort", "Filtered_GZ_File", F.col("file_path").alias("GZ_File"), "line_no", "line")
 
 

@@ -269,8 +269,7 @@ def upsert_changes(t: InputTables, cutoff) -> DataFrame:
     both = state(match_facts(_before(t, cutoff)), "old").join(state(match_facts(t), "new"), ["Cohort", "SampleID"])
     moved = settle(both.where("not (old_Note <=> new_Note and old_file <=> new_file)"))
     files = settle(moved.select(F.explode(F.array("old_file", "new_file")).alias("GZ_File")).where("GZ_File is not null").distinct())
-    lines = t.variant_lines.join(files, F.col("file_path") == F.col("GZ_File"), "left_semi")
-    counts = settle(file_counts(lines, files, ("Het_Count",)))
+    counts = settle(file_counts(t.variant_lines, files, ("Het_Count",)))
     for tag in ("old", "new"):
         moved = moved.join(counts.select(F.col("GZ_File").alias(tag + "_file"), F.col("Het_Count").alias(tag + "_Het_Count")), tag + "_file", "left")
     return moved.where("not (old_Note <=> new_Note and old_Het_Count <=> new_Het_Count)").select(

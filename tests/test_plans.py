@@ -36,3 +36,22 @@ def test_matching_plans_no_nested_loop(spark, data_dir):
     for name in ("sample_file_matches", "orphan_variant_files", "prefix_capture_report"):
         plan = _plan(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_unmatched_lines_are_dropped_before_parsing(spark, data_dir):
+    """Below every parsing step stands the file filter, right above the scan of the lines."""
+    for name in ("cohort_het_counts", "filter_variant_files", "filtered_variant_lines", "recurrent_het_sites", "depth_quality_histogram"):
+        df = getattr(q, name)(spark, f"{data_dir}/sf0.001")
+        tree = df._jdf.queryExecution().optimizedPlan().toString()
+        upto_scan = tree[:re.search(r"Relation \[file_path#\d+,line_no#\d+L?(,line#\d+)?\] parquet", tree).start()].splitlines()
+        above = [line for line in upto_scan if "split(" in line or "LeftSemi" in line]
+        assert above and "LeftSemi" in above[-1], name
+
+
+def test_only_listed_keys_pass_the_filter(spark):
+    from cohortqc.functions.members import perhaps_listed
+    rows = spark.createDataFrame([(f"file {i}", i) for i in range(2000)] + [(None, -1)], "path string, n int")
+    listed = rows.where("n % 10 = 3").select("path")
+    passed = {r.n for r in perhaps_listed(rows, "path", listed).collect()}
+    assert passed >= set(range(3, 2000, 10)) and len(passed) < 210 and -1 not in passed
+    assert perhaps_listed(rows, "path", listed.where("false")).count() == 0
