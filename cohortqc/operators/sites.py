@@ -42,7 +42,8 @@ def het_sites_per_megabase(calls: DataFrame, width: int = 1_000_000) -> DataFram
     )
 
 
-def _site_files(calls: DataFrame) -> DataFrame:
+def site_files(calls: DataFrame) -> DataFrame:
+    """One row for each site and file that passes it."""
     return calls.select(
         "Cohort", "CHROM", F.col("POS_text").alias("POS"), "REF", "ALT", "file_path"
     ).distinct()
@@ -51,7 +52,7 @@ def _site_files(calls: DataFrame) -> DataFrame:
 def recurrent_het_sites(calls: DataFrame, min_files: int = 2) -> DataFrame:
     """Sites (CHROM, POS, REF, ALT as text) passing in at least ``min_files`` files of a cohort."""
     return (
-        _site_files(calls).groupBy("Cohort", "CHROM", "POS", "REF", "ALT")
+        site_files(calls).groupBy("Cohort", "CHROM", "POS", "REF", "ALT")
         .agg(F.count("*").alias("n_files"))
         .filter(F.col("n_files") >= min_files)
     )

@@ -131,6 +131,17 @@ def _typed_dataset(rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def matched_file_counts(t: InputTables, measures=FUNNEL) -> DataFrame:
+    """``Cohort, GZ_File`` (full path) and counts of each distinct NORMAL file."""
+    return _normal_counts(t, settled_matches(t), measures)
+
+
+def matched_samples(t: InputTables) -> DataFrame:
+    """The metadata rows with a NORMAL file, typed, with its full path; no line is read for them."""
+    m = settled_matches(t).where(F.col("Note") == NORMAL).withColumn("Het_Count", F.lit(None).cast("bigint"))
+    return settle(_typed_dataset(m, "GZ_File").drop("Het_Count"))
+
+
 def matched_het_counts(t: InputTables) -> DataFrame:
     """Raw matched rows with ``Het_Count`` of their NORMAL file (null otherwise)."""
     m = settled_matches(t)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortqc.functions.rows import rows_where
-from cohortqc.operators import cohorts, graph, matching, metadata, report, runlog, sites, variants
+from cohortqc.operators import association, cohorts, concordance, coverage, graph, matching, metadata, report, runlog, sites, variants
 from cohortqc.plans import dataset, pipeline, quarantine
 from cohortqc.runtime import scratch_path
 from cohortqc.sinks import writers
@@ -344,6 +344,44 @@ def approx_distinct_het_sites(spark: SparkSession, root: str) -> DataFrame:
     return sites.approx_distinct_het_sites(_calls(spark, root, _normal))
 
 
+def het_site_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How many samples carry each site among those that call it, reference blocks included."""
+    t = _t(spark, root)
+    return coverage.het_site_frequencies(t.variant_lines, _normal(t))
+
+
+def callable_het_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Passing sites per million positions that a file calls with confidence."""
+    t = _t(spark, root)
+    counts = dataset.matched_file_counts(t, ("Het_Count",))
+    return coverage.callable_het_rates(t.variant_lines, counts)
+
+
+def cohort_callable_regions(spark: SparkSession, root: str) -> DataFrame:
+    """In how many of a cohort's files each stretch of the genome is called with confidence."""
+    t = _t(spark, root)
+    return coverage.cohort_callable_regions(t.variant_lines, _normal(t))
+
+
+def rerun_concordance(spark: SparkSession, root: str) -> DataFrame:
+    """How far the genotypes of each two files of a sample agree."""
+    t = _t(spark, root)
+    return concordance.file_concordance(t.variant_lines, concordance.file_pairs(matching.ambiguous_match_candidates(t)))
+
+
+def iq_site_association(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the IQ of the samples that carry it against that of their cohort's others."""
+    t = _t(spark, root)
+    samples = dataset.matched_samples(t).select("Cohort", F.col("GZ_File").alias("file_path"), F.col("IQ").alias("value")).where("value is not null")
+    carried = sites.site_files(sites.passing_calls(t.variant_lines, samples.select("Cohort", F.col("file_path").alias("GZ_File"))))
+    return association.site_association(carried, samples)
+
+
+def iq_het_regression(spark: SparkSession, root: str) -> DataFrame:
+    """IQ explained by the heterozygous count and age, within cohorts."""
+    return association.within_cohort_regression(cohort_het_counts(spark, root), "IQ", ("Het_Count", "Age"))
+
+
 def sample_het_sites(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     m = matching.settled_matches(t)

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortqc import queries as q
-from cohortqc.operators import cohorts, matching, metadata, report, runlog, sites, variants
+from cohortqc.operators import association, cohorts, concordance, coverage, matching, metadata, report, runlog, sites, variants
 from cohortqc.plans import dataset
 from helpers import duck_rows, duck_views, rows
 
@@ -63,6 +63,10 @@ PAIRS = {
     "metadata_header_profile": cohorts.METADATA_HEADER_PROFILE_SQL,
     "metadata_missingness": metadata.METADATA_MISSINGNESS_SQL,
     "format_key_profile": variants.FORMAT_KEY_PROFILE_SQL,
+    "het_site_frequencies": coverage.HET_SITE_FREQUENCIES_SQL,
+    "iq_het_regression": association.IQ_HET_REGRESSION_SQL,
+    "iq_site_association": association.IQ_SITE_ASSOCIATION_SQL,
+    "rerun_concordance": concordance.RERUN_CONCORDANCE_SQL,
     "depth_quality_histogram": variants.DEPTH_QUALITY_HISTOGRAM_SQL,
 }
 
