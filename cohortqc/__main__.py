@@ -29,7 +29,7 @@ def main(argv=None) -> None:
     src = run.add_mutually_exclusive_group(required=True)
     src.add_argument("--tables", help="folder of input tables (<name>.parquet)")
     src.add_argument("--input-root", help="folder of Cohort_* subfolders with metadata.tsv and *.gz")
-    run.add_argument("--out", required=True, help="output folder")
+    run.add_argument("--out", required=True, help="folder for runs; each gets a subfolder")
     one = sub.add_parser("query", help="run one query and write its result as Parquet")
     one.add_argument("name")
     one.add_argument("--tables", required=True)
@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName("cohortqc").getOrCreate()
     if args.command == "run":
         t = load_tables(spark, args.tables) if args.tables else read_input_root(spark, args.input_root)
-        pipeline.run(spark, t, args.out)
+        print(pipeline.run(spark, t, args.out))
     else:
         getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

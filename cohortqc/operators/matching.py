@@ -28,7 +28,8 @@ def prefix_hits(ids: DataFrame, files: DataFrame, fold_case: bool = False) -> Da
     name are compared lower-cased.
     """
     def norm(c: Column) -> Column:
-        return F.lower(c) if fold_case else c
+        # Two capitals have a lower-case form that depends on their place or takes two characters.
+        return F.lower(F.translate(c, "Σİ", "σi")) if fold_case else c
 
     keys = ids.select("Cohort", "id").distinct().withColumn("prefix", norm(F.col("id")))
     keys = keys.withColumn("L", F.length("prefix"))

@@ -19,7 +19,7 @@ never shuffled, whichever join Spark picks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortqc.functions.members import perhaps_listed
@@ -167,6 +167,19 @@ def line_facts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _funnel() -> list[Column]:
+    """The cumulative filter funnel of lines with ``is_record``, ``gt_missing`` and ``stage``."""
+    stage = F.col("stage")
+    return [
+        F.count_if("is_record").alias("N_Records"),
+        F.count_if("gt_missing").alias("GT_Missing"),
+        F.count_if(stage >= STAGE_HET).alias("After_GT_Het"),
+        F.count_if(stage >= STAGE_DP).alias("After_DP"),
+        F.count_if(stage >= STAGE_GQ).alias("After_GQ"),
+        F.count_if(stage >= STAGE_GQ).alias("Het_Count"),
+    ]
+
+
 def file_line_stats(lines: DataFrame) -> DataFrame:
     """Per file: line kinds, defects and the cumulative filter funnel, over distinct lines.
 
@@ -182,22 +195,17 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
         *[F.max(c).alias(c) for c in flags],
         F.max("stage").alias("stage"),
     )
-    stage = F.col("stage")
     return per_line.groupBy("file_path").agg(
         F.count("*").alias("n_lines"),
         F.count_if("is_header").alias("n_header"),
-        F.count_if("is_record").alias("N_Records"),
         F.count_if("is_malformed").alias("n_malformed"),
         F.count_if("is_blank").alias("n_blank"),
         F.count_if("has_cr").alias("n_cr"),
         F.count_if("has_replacement").alias("n_replacement"),
         F.count_if("has_extra_columns").alias("n_extra_columns"),
         F.sum(F.col("copies") - 1).alias("n_repeated_rows"),
-        F.count_if("gt_missing").alias("GT_Missing"),
-        F.count_if(stage >= STAGE_HET).alias("After_GT_Het"),
-        F.count_if(stage >= STAGE_DP).alias("After_DP"),
-        F.count_if(stage >= STAGE_GQ).alias("After_GQ"),
-    ).withColumn("Het_Count", F.col("After_GQ"))
+        *_funnel(),
+    )
 
 
 FUNNEL = ("N_Records", "GT_Missing", "After_GT_Het", "After_DP", "After_GQ", "Het_Count")
@@ -236,6 +244,24 @@ def genotype_class_counts(lines: DataFrame) -> DataFrame:
     return c.groupBy("file_path", "GT").agg(F.count("*").alias("n_records"))
 
 
+def sifted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each line of ``files`` once, with its filter stage and, if the filter keeps it, its text (``kept``).
+
+    Both the filtered files and their counts follow from it, so lines are read and parsed once.
+    """
+    p = with_calls(parse_lines(lines_of(lines, files)))
+    is_record, stage = F.col("kind") == RECORD, F.when(F.col("kind") == RECORD, F.col("stage")).otherwise(F.lit(-1))
+    keep = (F.col("kind") == HEADER) | (stage == STAGE_GQ)
+    return p.select("file_path", "line_no", is_record.alias("is_record"), (is_record & F.col("gt_missing")).alias("gt_missing"),
+                    stage.alias("stage"), F.when(keep, F.col("text")).alias("kept"))
+
+
+def sifted_counts(sifted: DataFrame, files: DataFrame) -> DataFrame:
+    """``files`` (with ``GZ_File``) plus the filter funnel of each; a file without lines gets zeros."""
+    counts = sifted.groupBy(F.col("file_path").alias("GZ_File")).agg(*_funnel())
+    return files.join(counts, "GZ_File", "left").select(*files.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in FUNNEL])
+
+
 def kept_lines(lines: DataFrame) -> DataFrame:
     """Header lines and passing records, one per ``(file_path, line_no)``, CR dropped."""
     p = with_calls(parse_lines(lines))

@@ -176,9 +176,14 @@ def filter_single_file(spark: SparkSession, root: str, path: str = DEEP_SAMPLE_F
 
 def pipeline_run_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Run the five-stage job into a new folder and list every output that it wrote."""
-    out = scratch_path(spark, "run")
-    pipeline.run(spark, _t(spark, root), out)
-    return pipeline.written_outputs(spark, out)
+    return pipeline.written_outputs(spark, pipeline.run(spark, _t(spark, root), scratch_path(spark, "run")))
+
+
+def filtered_file_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Write all filtered files, read them back and compare them with the lines that the filter keeps."""
+    t, out = _t(spark, root), scratch_path(spark, "filtered")
+    pipeline.filter_stage(t, pipeline.verify_stage(t, out), out)
+    return pipeline.filtered_parts(spark, dataset.filtered_variant_lines(t), out)
 
 
 def cohort_quarantine_run(spark: SparkSession, root: str) -> DataFrame:

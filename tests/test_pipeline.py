@@ -30,7 +30,8 @@ def test_failed_run_resumes_to_the_same_result(spark, out_dir, monkeypatch):
             "Cohort_B": {"metadata": ["SampleID", "s1", "s5", "s6"],
                          "files": {"s1.gvcf.gz": ["##h", HET], "s5.gvcf.gz": ["##h"], "s6.gvcf.gz": [HET] * 3}}}
     t = make_tables(spark, spec)
-    manifest = pipeline.verify_stage(t, out_dir)
+    folder = pipeline.run_folder(t, out_dir)
+    manifest = pipeline.verify_stage(t, folder)
     write, calls = writers.write_filtered_vcf, []
 
     def failing(*args, **kwargs):
@@ -41,16 +42,16 @@ def test_failed_run_resumes_to_the_same_result(spark, out_dir, monkeypatch):
 
     monkeypatch.setattr(writers, "write_filtered_vcf", failing)
     with pytest.raises(OSError):
-        pipeline.filter_stage(t, manifest, out_dir, files_per_group=2)
-    done = writers.read_filter_log(spark, out_dir).count()
+        pipeline.filter_stage(t, manifest, folder, files_per_group=2)
+    done = writers.read_filter_log(spark, folder).count()
     assert 0 <= done < 6
     monkeypatch.setattr(writers, "write_filtered_vcf", write)
-    assert pipeline.filter_stage(t, manifest, out_dir, files_per_group=2) == 6 - done
-    result = pipeline.run(spark, t, out_dir)
-    assert rows(result) == rows(dataset.cohort_het_counts(t))
-    assert rows(pipeline.merge_outputs(spark, out_dir)) == rows(dataset.sample_progressive_counts(t))
+    assert pipeline.filter_stage(t, manifest, folder, files_per_group=2) == 6 - done
+    assert pipeline.run(spark, t, out_dir) == folder
+    assert rows(writers.read_cohort_parquet(spark, f"{folder}/cohorts")) == rows(dataset.cohort_het_counts(t))
+    assert rows(pipeline.merge_outputs(spark, folder)) == rows(dataset.sample_progressive_counts(t))
 
-    listed = {r.path: r.rows for r in pipeline.written_outputs(spark, out_dir).collect()}
+    listed = {r.path: r.rows for r in pipeline.written_outputs(spark, folder).collect()}
     per_file = {f"filtered_gvcf/{c}/{n.replace('.gz', '')}.het_dp20_gq30.gz": len(lines or [])
                 for c, folder in spec.items() for n, lines in folder["files"].items()}
     assert listed == per_file | {
@@ -59,7 +60,34 @@ def test_failed_run_resumes_to_the_same_result(spark, out_dir, monkeypatch):
         "report/dataset_overview": 1, "report/cohort_summary_stats": listed["report/cohort_summary_stats"],
         "report/cohort_box_stats": listed["report/cohort_box_stats"], "report/cohort_box_outliers": listed["report/cohort_box_outliers"],
         "report/scatter_points": listed["report/scatter_points"]}
-    assert pipeline.filter_stage(t, writers.read_manifest(spark, out_dir), out_dir) == 0
+    assert pipeline.filter_stage(t, writers.read_manifest(spark, folder), folder) == 0
+
+
+def test_changed_inputs_leave_no_old_output(spark, out_dir):
+    """Between two runs into one folder a file changes, keeping its number of lines, and a sample goes."""
+    def tables(samples, record_a):
+        return make_tables(spark, {"Cohort_A": {"metadata": ["SampleID", *samples], "files": {"a.gz": ["##h", record_a], "b.gz": [HET]}}})
+
+    weak = record("GT:DP:GQ", "0|1:30:10")
+    first = pipeline.run(spark, tables(["a", "b"], weak), out_dir)
+    second = pipeline.run(spark, tables(["a"], HET), out_dir)
+    assert rows(writers.read_cohort_parquet(spark, f"{first}/cohorts"), ["SampleID", "Het_Count"]) == [("a", 0), ("b", 1)]
+    assert rows(writers.read_cohort_parquet(spark, f"{second}/cohorts"), ["SampleID", "Het_Count"]) == [("a", 1)]
+    filtered = {r.path: r.rows for r in pipeline.written_outputs(spark, second).collect() if r.path.startswith("filtered")}
+    assert filtered == {"filtered_gvcf/Cohort_A/a.het_dp20_gq30.gz": 2}
+
+
+def test_run_from_an_edited_manifest(spark, out_dir):
+    """A curator has chosen a file for an ambiguous sample and named its output."""
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["SampleID", "a", "b"], "files": {"a.gz": [HET], "a.rerun.gz": [HET, HET], "b.gz": [HET]}}})
+    chosen = "SampleID = 'a'"
+    edited = dataset.verify_inputs(t).selectExpr(
+        "SampleID", "Age", "Ancestry", "IQ", "Cohort", f"if({chosen}, '/in/Cohort_A/a.rerun.gz', GZ_File) GZ_File", "Line_Count",
+        f"if({chosen}, 'NORMAL', Note) Note", f"if({chosen}, 'a.curated.gz', 'NA') Filtered_GZ_File")
+    folder = pipeline.run(spark, t, out_dir, edited)
+    assert rows(writers.read_progressive_counts(spark, folder), ["SampleID", "GZ_File", "Filtered_GZ_File", "Het_Count"]) == [
+        ("a", "a.rerun.gz", "a.curated.gz", 2), ("b", "b.gz", "b.het_dp20_gq30.gz", 1)]
+    assert {r.path: r.rows for r in pipeline.written_outputs(spark, folder).collect()}["filtered_gvcf/Cohort_A/a.curated.gz"] == 2
 
 
 def test_quarantined_rows_stand_beside_the_dataset(spark, out_dir):
@@ -131,3 +159,18 @@ def test_write_by_cohort(spark, data_dir, out_dir):
     back = spark.read.parquet(f"{out_dir}/calls")
     assert back.count() == calls.count()
     assert {r.cohort_dir for r in back.select("cohort_dir").distinct().collect()} >= {"Cohort_A", "Cohort_B"}
+
+
+def test_parts_of_filtered_files(spark, out_dir):
+    """A file of several stretches that many tasks write, one without lines, and one whose output is tampered with."""
+    deep = ["##h"] + [record("GT:DP:GQ", "0|1:30:40", pos=i) for i in range(400)]
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["SampleID", "deep", "none", "s"], "files": {"deep.gz": deep, "none.gz": None, "s.gz": [HET, HET]}}})
+    t = t.replace(variant_lines=t.variant_lines.selectExpr("file_path", "line_no * 1000 line_no", "line"))
+    pipeline.filter_stage(t, pipeline.verify_stage(t, out_dir), out_dir)
+    expected = dataset.filtered_variant_lines(t)
+    found = {r.Filtered_GZ_File.split(".")[0]: r for r in pipeline.filtered_parts(spark, expected, out_dir).collect()}
+    assert len(found["deep"].part_names) > 1 and found["deep"].part_names == sorted(found["deep"].part_names)
+    assert {n: (sum(r.part_lines), r.n_lines, r.n_records, r.n_wrong) for n, r in found.items()} == {
+        "deep": (401, 401, 400, 0), "none": (0, 0, 0, 0), "s": (2, 2, 2, 0)}
+    changed = expected.selectExpr("Cohort", "Filtered_GZ_File", "line_no", "if(line_no = 1000 and GZ_File like '%/s.gz', 'other', line) line")
+    assert {r.n_wrong for r in pipeline.filtered_parts(spark, changed, out_dir).collect()} == {0, 1}
