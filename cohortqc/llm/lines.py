@@ -101,11 +101,14 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
     An exact copy of an earlier document is left with an empty text. Texts without a long
     repetition stay as they are, null and empty ones too, and so do rows without a doc_id.
     """
-    runs = settle(repeated_runs(docs, least).toDF("_id", "_runs"))
-    marked = perhaps_listed(docs.drop("removed"), "doc_id", runs.select("_id"), "_listed")
+    runs = settle(repeated_runs(docs, least))
     columns = [c for c in docs.columns if c != "removed"]
-    hit = marked.where("_listed").join(runs, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_runs").isNotNull(), _without(F.col("text"), F.col("_runs"))).otherwise(F.col("text"))
-    removed = F.coalesce(F.length("text") - F.length(text), F.lit(0)).cast("long")
-    return marked.where("not _listed").select(*columns, F.lit(0).cast("long").alias("removed")).union(
-        hit.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], removed.alias("removed")))
+    # Each row travels as one value, so its columns can have any names.
+    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("key"))
+    marked = perhaps_listed(rows, "key", runs.select("id"), "listed")
+    hit = marked.where("listed").join(runs, F.col("key") == F.col("id"), "left")
+    whole = F.col("row.text")
+    text = F.when(F.col("runs").isNotNull(), _without(whole, F.col("runs"))).otherwise(whole)
+    removed = F.coalesce(F.length(whole) - F.length(text), F.lit(0)).cast("long")
+    return marked.where("not listed").select("row.*", F.lit(0).cast("long").alias("removed")).union(
+        hit.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], removed.alias("removed")))
