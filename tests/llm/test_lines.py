@@ -31,7 +31,7 @@ def test_later_copies_of_passages_go(make_docs, prose, odd):
 
 def test_columns_of_any_name_stay(make_docs, prose):
     names = ("_id", "_bucket", "_bits", "id", "runs", "row", "key", "listed", "first", "hashes")
-    docs = make_docs([(1, prose(1, 90)), (2, prose(1, 90)), (3, "other")]).selectExpr("*", *[f"doc_id * 10 {n}" for n in names])
+    docs = make_docs([(1, prose(1, 90)), (2, prose(1, 90)), (3, "other")]).selectExpr("doc_id", "text", *[f"doc_id * 10 {n}" for n in names])
     got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     assert [got[i].removed > 0 for i in (1, 2, 3)] == [False, True, False]
     assert all(got[i][n] == i * 10 for i in got for n in names)
