@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 #: How the rank files split a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker remembers the ids of this many words, and of as many older ones that it still meets.
-CACHED_WORDS = 300_000
+#: Both together take about 40 MB.
+CACHED_WORDS = 80_000
 #: Longer words (characters) are not remembered.
 LONG_WORD = 64
 
@@ -170,11 +171,11 @@ def _worker_replay(shared) -> MergeReplay:
     return _REPLAYS[key]
 
 
-def _groups(texts: list[str | None], limit: int = 2_000_000):
+def _groups(texts: pa.Array, limit: int = 2_000_000):
     """Runs of texts of about ``limit`` characters, so that a batch needs little memory at once."""
     held, size = [], 0
     for text in texts:
-        held.append(text or "")
+        held.append(text.as_py() or "")
         size += len(held[-1])
         if size >= limit:
             yield held
@@ -191,7 +192,7 @@ def token_ids(spark: SparkSession, text: str | Column, ranks: dict[bytes, int])
     def encoded(texts: pa.Array) -> pa.Array:
         replay = _worker_replay(shared)
         offsets, values = [0], []
-        for group in _groups(texts.to_pylist()):
+        for group in _groups(texts):
             for ids in replay.encode(group):
                 offsets.append(offsets[-1] + len(ids))
                 values.append(ids.tobytes())
@@ -212,7 +213,7 @@ def token_digests(spark: SparkSession, text: str | Column, ranks: dict[bytes, in
     def digests(texts: pa.Array) -> pa.Array:
         replay = _worker_replay(shared)
         rows = []
-        for group in _groups(texts.to_pylist()):
+        for group in _groups(texts):
             for ids in replay.encode(group):
                 ids = ids.tolist()
                 said = " ".join(map(replay.decimal.__getitem__, ids)).encode()

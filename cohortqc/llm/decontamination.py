@@ -144,7 +144,7 @@ def _found(shared):
                 out.extend(sorted(hits[t], key=lambda h: h["item_id"]) for t in range(len(held)))
                 held, size = [], 0
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
-    return found
+    return found.asNondeterministic()  # or filters on the result would search each text again
 
 
 def _indexes(benchmark: DataFrame):
