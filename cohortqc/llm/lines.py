@@ -110,5 +110,5 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
     whole = F.col("row.text")
     text = F.when(F.col("runs").isNotNull(), _without(whole, F.col("runs"))).otherwise(whole)
     removed = F.coalesce(F.length(whole) - F.length(text), F.lit(0)).cast("long")
-    return marked.where("not listed").select("row.*", F.lit(0).cast("long").alias("removed")).union(
-        hit.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], removed.alias("removed")))
+    same = marked.where("not listed").select("row", F.lit(0).cast("long").alias("removed"))
+    return same.union(hit.select(F.col("row").withField("text", text), removed)).select("row.*", "removed")
