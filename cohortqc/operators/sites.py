@@ -79,7 +79,7 @@ def sample_het_sites(calls: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("file_path").alias("GZ_File"), "line_no", "CHROM",
         digits_as_bigint(F.col("POS_text")).alias("POS"), "REF", "ALT", "GT", "DP", "GQ",
     )
-    return join_small(c, samples, "GZ_File").select(
+    return c.join(settle(samples), "GZ_File").select(
         "Cohort", "SampleID", "GZ_File", "line_no", "CHROM", "POS", "REF", "ALT", "GT", "DP", "GQ"
     )
 
