@@ -9,7 +9,6 @@ import pytest
 from cohortqc.operators.variants import FUNNEL
 from cohortqc.plans import dataset, pipeline, quarantine
 from cohortqc.sinks import writers
-from cohortqc.sources.tables import load_tables
 from helpers import make_tables, record, rows
 
 HET = record("GT:DP:GQ", "0|1:30:40")
