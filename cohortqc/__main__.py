@@ -17,8 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from cohortqc import queries
-from cohortqc.plans import pipeline
-from cohortqc.sources.files import read_input_root
+from cohortqc.plans import folders, pipeline
 from cohortqc.sources.tables import load_tables
 
 
@@ -38,7 +37,7 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName("cohortqc").getOrCreate()
     if args.command == "run":
-        t = load_tables(spark, args.tables) if args.tables else read_input_root(spark, args.input_root)
+        t = load_tables(spark, args.tables) if args.tables else folders.stored_input(spark, args.input_root)
         print(pipeline.run(spark, t, args.out))
     else:
         getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
