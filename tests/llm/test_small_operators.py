@@ -1,10 +1,11 @@
 import json
+import random
 from collections import Counter
 from pathlib import Path
 
 from cohortqc.llm import licences
 from cohortqc.llm.licences import scan_licences
-from cohortqc.llm.quotes import rebuild_conversations
+from cohortqc.llm.quotes import rebuild_conversations, reply_links
 from cohortqc.llm.sharding import fill_table, place_on_shards
 
 
@@ -80,7 +81,52 @@ def test_conversations_from_quotes(spark):
     got = {r.message_id: (r.conversation_id, r.position, r.parent_id, r.text) for r in rebuild_conversations(df).collect()}
     assert got == {
         1: (1, 0, None, "How do I bake bread?"), 2: (1, 1, 1, "With flour and patience."), 3: (1, 2, 2, "How much flour?"),
-        4: (4, 0, None, "How do I bake bread?"), 5: (1, 1, 1, "Again: flour."), 6: (6, 0, None, ""), 7: (7, 0, None, "Hm."), 8: (8, 0, None, ""),
+        4: (4, 0, None, "How do I bake bread?"), 5: (4, 1, 4, "Again: flour."), 6: (6, 0, None, ""), 7: (7, 0, None, "Hm."), 8: (8, 0, None, ""),
         9: (9, 0, None, "Yes."),
     }
     assert rebuild_conversations(df.where("false")).collect() == []
+
+
+def test_single_quoted_passages(spark):
+    # Messages made up for the test.
+    first, second = "Bread needs flour.\nAnd water.", "Cake needs sugar, and eggs."
+    messages = [
+        (1, f"{first}\n\n{second}"), (2, "> Cake needs sugar,\n> and eggs.\nHow many eggs?"), (3, f"{first}\n\n{second}"),
+        (4, "> Bread needs flour.\n> And water.\nYes.\n> Cake needs sugar, and eggs.\nNo."), (5, "Cake needs sugar, and eggs."),
+        (6, "> Bread needs flour. And water.\n>\n> Cake needs sugar, and eggs.\n\nThanks."), (7, ">>> How many eggs?\n>> lost words\n> more lost words\nThree."),
+        (8, "> Bread needs flour. And water.\n\n> Cake needs sugar, and eggs.\n> But why?\nWell."), (9, "> " * 300 + "deep\n" + "> Well.\n" + "Long.\n" * 20_000),
+    ]
+    df = spark.createDataFrame([(i, "user", t) for i, t in messages], "message_id long, role string, text string")
+    assert {r.id: r.parent for r in reply_links(df).collect()} == {1: None, 2: 1, 3: None, 4: 3, 5: None, 6: 3, 7: 2, 8: 3, 9: 8}
+
+
+def test_links_equal_a_plain_search(spark):
+    """Random messages that quote all or some paragraphs of earlier ones; many share their words."""
+    r = random.Random(8)
+    own, quoted, texts = {}, {}, {}
+    for i in range(400):
+        own[i] = [r.choice(["yes", "no", "thanks", f"word{r.randrange(60)} and more", f"only {i}"]) for _ in range(r.randint(1, 3))]
+        quoted[i] = []
+        if i and r.random() < 0.8:
+            of = r.randrange(i)
+            quoted[i] = own[of] if r.random() < 0.5 else r.sample(own[of], r.randint(1, len(own[of])))
+        texts[i] = "\n>\n".join("> " + p for p in quoted[i]) + "\n" + "\n\n".join(own[i])
+
+    def plain(parts):
+        return "".join(parts).replace(" ", "")
+
+    def search(i):
+        if not quoted[i]:
+            return None
+        whole = plain(quoted[i])
+        for same in (lambda j: plain(own[j]) == whole and not quoted[j], lambda j: whole in {plain(own[j]), *map(plain, ([p] for p in own[j]))}):
+            found = [j for j in range(i) if same(j)]
+            if found:
+                return found[-1]
+        sizes = Counter()
+        for p in set(quoted[i]):
+            sizes[max(j for j in range(i) if p in own[j])] += len(plain([p]))
+        return max(sizes, key=lambda j: (sizes[j], j))
+
+    df = spark.createDataFrame([(i, "user", t) for i, t in texts.items()], "message_id long, role string, text string")
+    assert {x.id: x.parent for x in reply_links(df).collect()} == {i: search(i) for i in texts}
