@@ -19,7 +19,8 @@ SPELLINGS = (
     (r"\blicence(s|d)?\b", "license$1"), (r"\bsub licen[sc]e\b", "sublicense"), (r"\bnon commercial\b", "noncommercial"),
     (r"\bcopyright owner\b", "copyright holder"), (r"\bversion (?=\d)", ""), (r"\bv(?=\d)", ""), (r"\bgnu gpl\b", "gnu general public license"),
 )
-COPYRIGHT = r"(?im)^[\W_]*(?:copyright\b(?=.*(?:\d{4}|©|\(c\)))|©|\(c\)).*$"
+#: Copyright lines. A line that starts with ``(c)`` may be a clause of a licence, so it needs a year.
+COPYRIGHT = r"(?im)^[\W_]*(?:copyright\b(?=.*(?:\d{4}|©|\(c\)))|©|\(c\)(?=.*\b\d{4}\b)).*$"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -44,17 +45,19 @@ TELLING = 80
 #: Usual notices by SPDX identifier, and the licences that have many spellings of their title.
 KNOWN = (
     ("MIT", _MIT), ("MIT", _MIT.split("\n\n")[0]), ("MIT", "MIT License\n\n" + _MIT),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."), ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", _ISC), ("0BSD", _ZERO_BSD), ("ISC", "SPDX-License-Identifier: ISC"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
+    ("ISC", _ISC), ("0BSD", _ZERO_BSD),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."), ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."), ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"), ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    *((name, f"SPDX-License-Identifier: {name}") for name in ("MIT", "ISC", "0BSD", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0")),
+    *((name, f"SPDX-License-Identifier: {name}{form}") for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for form in ("-only", "-or-later", "", "+")),
 )
 
 

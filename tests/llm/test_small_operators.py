@@ -1,5 +1,6 @@
 import json
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -55,6 +56,20 @@ int main() {}
     assert len(got) == len(rows), "no text is taken for another licence"
 
 
+def test_changed_clauses_and_other_line_breaks(make_docs):
+    rows = map(json.loads, Path(licences.__file__).with_name("licences.jsonl").read_text(encoding="utf-8").splitlines())
+    apache = max((x["text"] for x in rows if x["licence"] == "Apache-2.0"), key=len)
+    paragraphs = re.split(r"\n\s*\n", apache)
+    changed = [f"(c) You may do as you like{p[-1]}" if p.strip().startswith("(c)") else p for p in paragraphs]
+    assert changed != paragraphs
+    spdx = ["BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-or-later"]
+    docs = [(1, "\n\n".join(" ".join(p.split()) for p in paragraphs)), (2, "\n\n".join(changed)), (3, "(c) 2021 Somebody\n" + apache)]
+    docs += [(10 + i, f"// SPDX-License-Identifier: {x}\nint x;") for i, x in enumerate(spdx)]
+    got = {r.doc_id: (r.licence, r.part) for r in scan_licences(make_docs(docs)).collect()}
+    assert got[1] == got[3] == ("Apache-2.0", "text") and got[2] != ("Apache-2.0", "text")
+    assert [got[10 + i] for i in range(3)] == [("BSD-2-Clause", "line"), ("GPL-2.0", "line"), ("GPL-3.0", "line")]
+
+
 def test_shards_are_even_and_stay(spark, make_docs, odd):
     names = [f"s{i}" for i in range(10)]
     table = fill_table(names, 1_009)
