@@ -80,17 +80,18 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
 
     ``conversation_id`` is the message at the root of the replies, ``position`` the number of
     answers between them; ``text`` has no quotations. Messages that quote nothing known start a
-    conversation. Chains are followed by doubling, so a thread of n messages takes log n joins.
+    conversation. Chains are followed by doubling, so a thread of n messages takes log n joins,
+    and a message takes part until its root is found.
     """
     links = settle(reply_links(messages))
-    up = settle(links.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("steps")))
-    while True:
-        above = up.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"))
-        new = settle(up.join(above, "top").select("id", F.col("higher").alias("top"), (F.col("steps") + F.col("more")).alias("steps")))
-        done = new.agg(F.sum("steps")).first() == up.agg(F.sum("steps")).first()
-        up = new
-        if done:
-            break
+    start = F.col("parent").isNull()
+    up = settle(links.select("id", F.coalesce("parent", "id").alias("top"), (~start).cast("long").alias("steps"), start.alias("ended")))
+    ended, open_ = up.where("ended"), up.where("not ended")
+    while not open_.isEmpty():
+        above = ended.union(open_).select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"), "ended")
+        new = settle(open_.drop("ended").join(above, "top").select("id", F.col("higher").alias("top"), (F.col("steps") + F.col("more")).alias("steps"), "ended"))
+        ended, open_ = ended.union(new.where("ended")), new.where("not ended")
+    up = ended.drop("ended")
     roles = messages.groupBy(F.col("message_id").alias("id")).agg(F.min("role").alias("role"))
     return links.join(up, "id").join(roles, "id").select(
         F.col("top").alias("conversation_id"), F.col("steps").alias("position"), F.col("id").alias("message_id"),
