@@ -173,3 +173,21 @@ def test_parts_of_filtered_files(spark, out_dir):
         "deep": (401, 401, 400, 0), "none": (0, 0, 0, 0), "s": (2, 2, 2, 0)}
     changed = expected.selectExpr("Cohort", "Filtered_GZ_File", "line_no", "if(line_no = 1000 and GZ_File like '%/s.gz', 'other', line) line")
     assert {r.n_wrong for r in pipeline.filtered_parts(spark, changed, out_dir).collect()} == {0, 1}
+
+
+def test_tasks_write_parts_in_a_mounted_folder(spark, out_dir):
+    """Same outputs as through Spark's writer, in Spark's layout; a part left over from a broken-off run is replaced."""
+    deep = ["##h"] + [record("GT:DP:GQ", "0|1:30:40", pos=i) for i in range(400)]
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["SampleID", "deep", "none", "s 1=%"], "files": {"deep.gz": deep, "none.gz": None, "s 1=%.gz": [HET, HET + "\r"]}}})
+    t = t.replace(variant_lines=t.variant_lines.selectExpr("file_path", "line_no * 1000 line_no", "line"))
+    out = f"file:{out_dir}"
+    folder = f"{out_dir}/filtered_gvcf/Cohort=Cohort_A/Filtered_GZ_File=deep.het_dp20_gq30.gz"
+    os.makedirs(folder)
+    with gzip.open(f"{folder}/part-{0:015d}.txt.gz", "wt") as left_over:
+        left_over.write("broken off")
+    pipeline.filter_stage(t, pipeline.verify_stage(t, out), out)
+    found = {r.Filtered_GZ_File.split(".")[0]: r for r in pipeline.filtered_parts(spark, dataset.filtered_variant_lines(t), out).collect()}
+    assert {n: (r.n_lines, r.n_records, r.n_wrong) for n, r in found.items()} == {"deep": (401, 400, 0), "none": (0, 0, 0), "s 1=%": (2, 2, 0)}
+    assert len(found["deep"].part_names) > 1 and _gz_lines(folder) == deep
+    read = spark.read.text(f"{out}/filtered_gvcf").groupBy("Cohort", "Filtered_GZ_File").count()
+    assert rows(read) == [("Cohort_A", "deep.het_dp20_gq30.gz", 401), ("Cohort_A", "s 1=%.het_dp20_gq30.gz", 2)]
