@@ -4,7 +4,10 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from cohortqc import queries as q
+from cohortqc.operators import variants
 
 
 def _plan(df) -> str:
@@ -55,3 +58,13 @@ def test_only_listed_keys_pass_the_filter(spark):
     passed = {r.n for r in perhaps_listed(rows, "path", listed).collect()}
     assert passed >= set(range(3, 2000, 10)) and len(passed) < 210 and -1 not in passed
     assert perhaps_listed(rows, "path", listed.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["depth_quality_histogram", "genotype_calls", "genotype_class_counts", "record_filter_stage"])
+def test_tasks_grow_with_the_lines(spark, data_dir, monkeypatch, name):
+    """Rows are compared by tasks that hold a bounded number of lines, whatever the session's partitions."""
+    n = spark.read.parquet(f"{data_dir}/sf0.001/variant_lines.parquet").count()
+    monkeypatch.setattr(variants, "LINES_PER_TASK", n // 40)
+    plan = _plan(getattr(q, name)(spark, f"{data_dir}/sf0.001"))
+    dealt = re.findall(r"hashpartitioning\(file_path#\d+, line_no#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and int(dealt[0]) >= 40
