@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words at once.
 
-A task gathers the distinct words of a batch of texts, lays their bytes out in one linked
-sequence, and indexes the positions of every mergeable token pair. Pairs are then taken in rank
-order from a heap; each merge touches only its own position and the two neighbouring pairs.
-Words repeat, so a bounded cache keeps their ids from one batch to the next.
+A task gathers the distinct words of a batch of texts and lays their bytes out as rows of equal
+width. In each step every word merges its pair of lowest rank, for all words at once in numpy; a
+merge touches only its own place and the two neighbouring pairs. Long words lie in one linked
+sequence instead, and a heap gives their pairs in rank order. Words repeat, so a bounded cache
+keeps their ids from one batch to the next.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import heapq
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -26,6 +28,11 @@ CACHED_WORDS = 80_000
 #: Longer words (characters) are not remembered.
 LONG_WORD = 64
 
+#: Words of at most so many bytes are merged together, in rows as wide as the longest of a class.
+WIDTHS = (8, 16, 32)
+#: Rows merged at once; they take some 20 MB at the greatest width.
+ROWS = 20_000
+
 #: Stands between words; larger than any id, so that it forms no pair.
 END = (1 << 20) - 1
 
@@ -49,22 +56,76 @@ class MergeReplay:
             for token, rank in ranks.items() for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
+        pairs = np.fromiter(self.pairs.items(), np.dtype((np.int64, 2)), len(self.pairs))
+        pairs = pairs[pairs[:, 0].argsort()]
+        # The last key is larger than any pair's.
+        self.keys, self.merged = np.append(pairs[:, 0], 1 << 40), np.append(pairs[:, 1], END).astype(np.int32)
+        self.first = np.array(self.bytes, np.int32)
         self.cached: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.words = regex.compile(SPLIT)
         self.spaces = regex.compile(r"\s\s")
 
-    def merge(self, words: list[bytes]) -> list[array]:
-        """Token ids of each word: all merges of all words, lowest rank first, left to right."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as the bytes of 32-bit integers. A word that is a token needs no merges."""
+        out = [array("i", [self.ranks[w]]).tobytes() if w in self.ranks else b"" for w in words]
+        sizes = np.fromiter((0 if done else len(w) for w, done in zip(words, out)), np.int64, len(words))
+        least = 0
+        for width in WIDTHS:
+            some = np.flatnonzero((sizes > least) & (sizes <= width))
+            for i in range(0, len(some), ROWS):
+                at = some[i:i + ROWS].tolist()
+                for k, ids in zip(at, self._merge_rows([words[k] for k in at], width)):
+                    out[k] = ids
+            least = width
+        at = np.flatnonzero(sizes > least).tolist()
+        for k, ids in zip(at, self._merge_long([words[k] for k in at])):
+            out[k] = ids.tobytes()
+        return out
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or END if they don't merge."""
+        key = left.astype(np.int64) << 20 | right
+        at = self.keys.searchsorted(key)
+        return np.where(self.keys[at] == key, self.merged[at], END)
+
+    def _merge_rows(self, words: list[bytes], width: int) -> list[bytes]:
+        """Token ids of words of at most ``width`` bytes: each step merges every word's first pair of lowest rank."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        wide = width + 2  # an END on both sides
+        ids = np.full((len(words), wide), END, np.int32)
+        inside = np.arange(wide) - 1
+        ids[(inside >= 0) & (inside < sizes[:, None])] = self.first[np.frombuffer(b"".join(words), np.uint8)]
+        ids = ids.ravel()
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        ranks = np.full(len(ids), END, np.int32)
+        held = np.flatnonzero((ids[:-1] != END) & (ids[1:] != END))
+        ranks[held] = self._ranks_of(ids[held], ids[held + 1])
+        rows, table = np.arange(len(words)), ranks.reshape(-1, wide)
+        while len(rows):
+            p = rows * wide + table[rows].argmin(axis=1)
+            rank = ranks[p]
+            more = rank != END
+            rows, p, rank = rows[more], p[more], rank[more]
+            q, prev = after[p], before[p]
+            nxt = after[q]
+            ids[p], ids[q], ranks[q] = rank, END, END
+            after[p], before[nxt] = nxt, p
+            ranks[p] = self._ranks_of(rank, ids[nxt])
+            ranks[prev] = self._ranks_of(ids[prev], rank)
+        left = ids.reshape(-1, wide) != END
+        ends = (4 * left.sum(axis=1).cumsum()).tolist()
+        flat = ids[left.ravel()].tobytes()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _merge_long(self, words: list[bytes]) -> list[array]:
+        """Token ids of words of any length: all merges of all words, lowest rank first, left to right."""
         out: list[array | None] = [None] * len(words)
         ids, starts = [END], []
         for i, word in enumerate(words):
-            if word in self.ranks:
-                out[i] = array("i", [self.ranks[word]])
-            else:
-                starts.append((i, len(ids)))
-                ids.extend(map(self.bytes.__getitem__, word))
-                ids.append(END)
+            starts.append((i, len(ids)))
+            ids.extend(map(self.bytes.__getitem__, word))
+            ids.append(END)
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
         pairs = self.pairs
@@ -143,7 +204,7 @@ class MergeReplay:
         split = {p: self.words.findall(p) for p in fresh if p not in known}
         words = list({w for ws in split.values() for w in ws if w not in known})
         for word, ids in zip(words, self.merge([w.encode("utf-8", "replace") for w in words])):
-            known[word] = ids.tobytes()
+            known[word] = ids
         for piece, ws in split.items():
             if len(ws) != 1:
                 known[piece] = b"".join([known[w] for w in ws])
@@ -171,7 +232,7 @@ def _worker_replay(shared) -> MergeReplay:
     return _REPLAYS[key]
 
 
-def _groups(texts: pa.Array, limit: int = 2_000_000):
+def _groups(texts: pa.Array, limit: int = 500_000):
     """Runs of texts of about ``limit`` characters, so that a batch needs little memory at once."""
     held, size = [], 0
     for text in texts:
@@ -191,12 +252,12 @@ def token_ids(spark: SparkSession, text: str | Column, ranks: dict[bytes, int])
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         replay = _worker_replay(shared)
-        offsets, values = [0], []
+        offsets, values = [0], array("i")
         for group in _groups(texts):
             for ids in replay.encode(group):
-                offsets.append(offsets[-1] + len(ids))
-                values.append(ids.tobytes())
-        flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(values))])
+                values.extend(ids)
+                offsets.append(len(values))
+        flat = pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
     return encoded(text)
 

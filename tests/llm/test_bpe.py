@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -38,3 +39,15 @@ def test_digests_and_ids(spark, make_docs, odd, prose, ranks, peer):
         assert row.t.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.t.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert make_docs([]).select(bpe.token_ids(spark, "text", ranks)).collect() == []
+
+
+def test_short_words_merge_together_in_less_time(ranks):
+    r = random.Random(2)
+    words = ["".join(r.choices(["th", "e", "on", "ing", "é", ",", "1", "Q"], k=r.randint(1, 9))).encode() for _ in range(30_000)]
+    words = [w for w in set(words) if w not in ranks]
+    replay = bpe.MergeReplay(ranks)
+    started = time.process_time()
+    together = replay.merge(words)
+    between = time.process_time()
+    assert together == [ids.tobytes() for ids in replay._merge_long(words)]
+    assert 2 * (between - started) < time.process_time() - between
