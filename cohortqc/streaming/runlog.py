@@ -5,6 +5,9 @@ The newest success counts per file name are a streaming aggregation
 checkpoint; each micro-batch's updated keys are written to
 ``<table>/batch_id=<n>`` (overwritten on replay), and readers take the newest
 row per key. A restart resumes after the last line read.
+
+Every micro-batch writes each part of the state, however few lines have arrived, so
+there are no more parts than tasks that run at once.
 """
 
 from __future__ import annotations
@@ -26,11 +29,15 @@ def start_latest_per_file(log_lines: DataFrame, table: str, checkpoint: str) ->
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    return (
-        flat.writeStream.outputMode("update").foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+    writer = flat.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    # A query copies the session's settings as it starts and keeps its number of parts in the checkpoint.
+    spark, parts = log_lines.sparkSession, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(parts)
+    spark.conf.set(parts, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(parts, configured)
 
 
 def current_latest_per_file(spark: SparkSession, table: str) -> DataFrame:

@@ -53,3 +53,18 @@ def test_newest_log_lines_after_restart(spark, out_dir, tables):
                       lambda s: runlog.start_latest_per_file(s, f"{out_dir}/table", f"{out_dir}/checkpoint"))
     batch = latest_log_per_file(tables.run_log).drop("line_no")
     assert rows(runlog.current_latest_per_file(spark, f"{out_dir}/table").select(batch.columns)) == rows(batch)
+
+
+def test_log_state_has_no_more_parts_than_tasks_at_once(spark, tmp_path, tables):
+    tables.run_log.coalesce(1).write.parquet(f"{tmp_path}/landing/first")
+    slots, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", slots + 3)
+    try:
+        query = runlog.start_latest_per_file(
+            arrivals.arrivals_stream(spark, f"{tmp_path}/landing/*", tables.run_log.schema), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(slots + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == slots
