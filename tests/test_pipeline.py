@@ -89,6 +89,21 @@ def test_run_from_an_edited_manifest(spark, out_dir):
     assert {r.path: r.rows for r in pipeline.written_outputs(spark, folder).collect()}["filtered_gvcf/Cohort_A/a.curated.gz"] == 2
 
 
+def test_a_given_manifest_is_made_once(spark, out_dir):
+    t = make_tables(spark, {"Cohort_A": {"metadata": ["SampleID", "a", "b"], "files": {"a.gz": [HET], "b.gz": [HET]}}})
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows_given = dataset.verify_inputs(t)
+    folder = pipeline.run(spark, t, out_dir, rows_given.mapInArrow(counted, rows_given.schema))
+    assert made.value == 2
+    assert rows(writers.read_progressive_counts(spark, folder), ["SampleID", "Het_Count"]) == [("a", 1), ("b", 1)]
+
+
 def test_quarantined_rows_stand_beside_the_dataset(spark, out_dir):
     spec = {"Cohort_A": {"metadata": ["SampleID\tAge", "a\t40", "twice\t1", "twice\t2", "\t5", "short"],
                          "files": {"a.gvcf.gz": [HET], "twice.gvcf.gz": [HET], "short.gvcf.gz": [HET]}}}
